@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from retailflow.functions import parsing
 from retailflow.operators import profiling, sketches
-from retailflow.plans import basket, customers, fulfilment, identity, measures, quality, summary
+from retailflow.plans import (basket, customers, facts, fulfilment, identity, measures,
+                              quality, rebuild, summary)
 from retailflow.plans.layers import Layers
+from retailflow.session import scratch_root
 from retailflow.sources.bronze import ORDER_ITEMS_BRONZE, ORDER_RETURNS_BRONZE, \
     ORDER_SHIPMENTS_BRONZE
 from retailflow.sources.feeds import read_feed
+from retailflow.sources.store import TableStore, month_partition
+from retailflow.streaming import live
 
 
 def _layers(spark: SparkSession, data_dir: str) -> Layers:
@@ -398,3 +402,61 @@ def product_pairs_bought_together(spark: SparkSession, data_dir: str,
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
     return basket.product_itemsets(_layers(spark, data_dir).order_items, min_share)
+
+
+# Incremental maintenance -------------------------------------------------------
+
+CHANGE_FEED_SPLIT = "2025-10-01 00:00:00"
+REFRESH_SPLIT = "2025-12-15 00:00:00"
+
+
+def order_items_change_feed(spark: SparkSession, data_dir: str,
+                            split: str = CHANGE_FEED_SPLIT) -> DataFrame:
+    """Change log of two last-wins silver upserts: lines landed before ``split``, then the rest.
+
+    Each batch's change set is written before the silver table is updated.
+    """
+    store = TableStore(spark, scratch_root(spark, "change-feed"))
+    bronze = _layers(spark, data_dir).bronze_order_items
+    cut = F.lit(split).cast("timestamp")
+    for batch_id, landed in enumerate([F.col("arrival") < cut, F.col("arrival") >= cut]):
+        rows = facts.silver_order_items(bronze.where(landed), keep="last")
+        store.upsert("slv_order_items", rows, facts.ORDER_ITEM_KEYS, batch_id,
+                     month_partition("dt"))
+    cols = [c for c in facts.SILVER_ORDER_ITEMS_COLUMNS if c != "processed_time"]
+    return store.read_changes("slv_order_items").select(
+        *cols, "_change_type", F.col("_batch_id").cast("bigint"))
+
+
+def _summary_before_and_after(spark: SparkSession, data_dir: str, split: str):
+    early = Layers(spark, data_dir, fact_filter=F.col("file_time") < F.lit(split).cast("timestamp"))
+    before = summary.daily_totals(early.order_items)
+    everything = _layers(spark, data_dir).order_items
+    return summary.refresh_daily_summary(before, everything), everything
+
+
+def refresh_daily_summary(spark: SparkSession, data_dir: str,
+                          split: str = REFRESH_SPLIT) -> DataFrame:
+    """Summary of the lines landed before ``split``, refreshed after all lines landed."""
+    refreshed, _ = _summary_before_and_after(spark, data_dir, split)
+    return refreshed.select(*summary.SUMMARY_COLUMNS)
+
+
+def stale_summary_groups(spark: SparkSession, data_dir: str,
+                         split: str = REFRESH_SPLIT) -> DataFrame:
+    refreshed, everything = _summary_before_and_after(spark, data_dir, split)
+    return summary.stale_groups(refreshed, summary.daily_totals(everything))
+
+
+def full_refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every bronze, silver and gold table and the summary, in order.
+
+    Returns each written table with its row count.
+    """
+    store = TableStore(spark, scratch_root(spark, "full-refresh"))
+    return rebuild.full_refresh(spark, data_dir, store)
+
+
+def stream_hourly_units_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly units with the 48-hour lateness rule, each landing time one batch."""
+    return live.hourly_units_replay(read_feed(spark, data_dir, "order_items"))

@@ -64,7 +64,12 @@ def order_item_survivor_order(keep: str = "first"):
     raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
 
 
-def cleanse_order_items(bronze: DataFrame, processed_time: Column | None = None) -> DataFrame:
+def _lineage(bronze: DataFrame, keep_arrival: bool) -> list:
+    return ["arrival"] if keep_arrival and "arrival" in bronze.columns else []
+
+
+def cleanse_order_items(bronze: DataFrame, processed_time: Column | None = None,
+                        keep_arrival: bool = False) -> DataFrame:
     """Typed, normalised order lines (no deduplication)."""
     return bronze.select(
         "order_id",
@@ -82,15 +87,17 @@ def cleanse_order_items(bronze: DataFrame, processed_time: Column | None = None)
         t.lower_code("coupon_code").alias("coupon_code"),
         "source_file",
         _now(processed_time).alias("processed_time"),
+        *_lineage(bronze, keep_arrival),
     )
 
 
 def silver_order_items(
-    bronze: DataFrame, keep: str = "first", processed_time: Column | None = None
+    bronze: DataFrame, keep: str = "first", processed_time: Column | None = None,
+    keep_arrival: bool = False,
 ) -> DataFrame:
     """One cleansed row per (order_id, item_seq); null keys compare equal."""
     one = keep_one(bronze, ORDER_ITEM_KEYS, order_item_survivor_order(keep))
-    return cleanse_order_items(one, processed_time)
+    return cleanse_order_items(one, processed_time, keep_arrival)
 
 
 def return_survivor_order():
@@ -98,36 +105,42 @@ def return_survivor_order():
     return [desc("return_ts"), desc("arrival"), desc("source_file"), asc("reason")]
 
 
-def cleanse_returns(bronze: DataFrame, processed_time: Column | None = None) -> DataFrame:
+def cleanse_returns(bronze: DataFrame, processed_time: Column | None = None,
+                    keep_arrival: bool = False) -> DataFrame:
     return bronze.select(
         "order_id", "order_dt", "return_ts",
         t.upper_code("reason", trim=True).alias("reason"),
         "source_file", _now(processed_time).alias("processed_time"),
+        *_lineage(bronze, keep_arrival),
     )
 
 
-def silver_order_returns(bronze: DataFrame, processed_time: Column | None = None) -> DataFrame:
+def silver_order_returns(bronze: DataFrame, processed_time: Column | None = None,
+                         keep_arrival: bool = False) -> DataFrame:
     """One row per order: its latest return wins."""
     one = keep_one(bronze, RETURN_KEYS, return_survivor_order())
-    return cleanse_returns(one, processed_time)
+    return cleanse_returns(one, processed_time, keep_arrival)
 
 
 def shipment_survivor_order():
     return [asc("arrival"), asc("source_file"), asc("carrier")]
 
 
-def cleanse_shipments(bronze: DataFrame, processed_time: Column | None = None) -> DataFrame:
+def cleanse_shipments(bronze: DataFrame, processed_time: Column | None = None,
+                      keep_arrival: bool = False) -> DataFrame:
     return bronze.select(
         "shipment_id", "order_id", "order_dt",
         t.upper_code("carrier", trim=True).alias("carrier"),
         "source_file", _now(processed_time).alias("processed_time"),
+        *_lineage(bronze, keep_arrival),
     )
 
 
-def silver_order_shipments(bronze: DataFrame, processed_time: Column | None = None) -> DataFrame:
+def silver_order_shipments(bronze: DataFrame, processed_time: Column | None = None,
+                           keep_arrival: bool = False) -> DataFrame:
     """One row per (order_id, shipment_id); first arrival wins."""
     one = keep_one(bronze, SHIPMENT_KEYS, shipment_survivor_order())
-    return cleanse_shipments(one, processed_time)
+    return cleanse_shipments(one, processed_time, keep_arrival)
 
 
 def gold_fact_order_items(silver: DataFrame) -> DataFrame:
