@@ -70,7 +70,9 @@ def rank_key(df: DataFrame, order: Sequence[By]) -> Column:
         dtype = df.select(c).schema.fields[0].dataType
         nulls_first = term.nulls_first if term.nulls_first is not None else not term.descending
         value = _negated(c, dtype) if term.descending else c
-        fields.append((c.isNotNull() if nulls_first else c.isNull()).alias(f"n{i}"))
+        if term.descending or not nulls_first:
+            # Struct order puts nulls first; a flag moves them where asked.
+            fields.append((c.isNotNull() if nulls_first else c.isNull()).alias(f"n{i}"))
         fields.append(value.alias(f"v{i}"))
     return F.struct(*fields)
 

@@ -68,6 +68,19 @@ def _lineage(bronze: DataFrame, keep_arrival: bool) -> list:
     return ["arrival"] if keep_arrival and "arrival" in bronze.columns else []
 
 
+# Bronze columns each silver table is built from. Deduplicating only these
+# keeps rescued text and bronze lineage out of the shuffle.
+_ITEM_INPUT = ["order_id", "item_seq", "dt", "order_ts", "customer_id", "product_id", "quantity",
+               "unit_price_currency", "unit_price", "discount_pct", "tax_amount", "channel",
+               "coupon_code", "source_file", "arrival"]
+_RETURN_INPUT = ["order_id", "order_dt", "return_ts", "reason", "source_file", "arrival"]
+_SHIPMENT_INPUT = ["shipment_id", "order_id", "order_dt", "carrier", "source_file", "arrival"]
+
+
+def _inputs(bronze: DataFrame, cols: list[str]) -> DataFrame:
+    return bronze.select(*[c for c in cols if c in bronze.columns])
+
+
 def cleanse_order_items(bronze: DataFrame, processed_time: Column | None = None,
                         keep_arrival: bool = False) -> DataFrame:
     """Typed, normalised order lines (no deduplication)."""
@@ -96,7 +109,7 @@ def silver_order_items(
     keep_arrival: bool = False,
 ) -> DataFrame:
     """One cleansed row per (order_id, item_seq); null keys compare equal."""
-    one = keep_one(bronze, ORDER_ITEM_KEYS, order_item_survivor_order(keep))
+    one = keep_one(_inputs(bronze, _ITEM_INPUT), ORDER_ITEM_KEYS, order_item_survivor_order(keep))
     return cleanse_order_items(one, processed_time, keep_arrival)
 
 
@@ -118,7 +131,7 @@ def cleanse_returns(bronze: DataFrame, processed_time: Column | None = None,
 def silver_order_returns(bronze: DataFrame, processed_time: Column | None = None,
                          keep_arrival: bool = False) -> DataFrame:
     """One row per order: its latest return wins."""
-    one = keep_one(bronze, RETURN_KEYS, return_survivor_order())
+    one = keep_one(_inputs(bronze, _RETURN_INPUT), RETURN_KEYS, return_survivor_order())
     return cleanse_returns(one, processed_time, keep_arrival)
 
 
@@ -139,7 +152,7 @@ def cleanse_shipments(bronze: DataFrame, processed_time: Column | None = None,
 def silver_order_shipments(bronze: DataFrame, processed_time: Column | None = None,
                            keep_arrival: bool = False) -> DataFrame:
     """One row per (order_id, shipment_id); first arrival wins."""
-    one = keep_one(bronze, SHIPMENT_KEYS, shipment_survivor_order())
+    one = keep_one(_inputs(bronze, _SHIPMENT_INPUT), SHIPMENT_KEYS, shipment_survivor_order())
     return cleanse_shipments(one, processed_time, keep_arrival)
 
 

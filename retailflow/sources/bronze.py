@@ -74,14 +74,15 @@ BRONZE_SPECS = {s.feed: s for s in (ORDER_ITEMS_BRONZE, ORDER_RETURNS_BRONZE,
 
 
 def rescued_json(pairs: Sequence[tuple[str, Column]]) -> Column:
-    """JSON object of the non-null (name, text) pairs; null when there are none."""
+    """JSON object of the non-null (name, text) pairs; null when there are none.
+
+    ``to_json`` of a struct leaves null fields out, so no lambda function
+    (which Spark cannot compile into generated code) is needed.
+    """
     if not pairs:
         return F.lit(None).cast("string")
-    m = F.map_filter(
-        F.create_map(*[x for name, text in pairs for x in (F.lit(name), text)]),
-        lambda k, v: v.isNotNull(),
-    )
-    return F.when(F.size(m) > 0, F.to_json(m))
+    doc = F.to_json(F.struct(*[text.cast("string").alias(name) for name, text in pairs]))
+    return F.when(doc != F.lit("{}"), doc)
 
 
 def type_with_rescue(
