@@ -65,9 +65,13 @@ def _negated(c: Column, dtype: T.DataType) -> Column:
 def rank_key(df: DataFrame, order: Sequence[By]) -> Column:
     """A struct that sorts ascending in the requested order."""
     fields = []
+    types = {f.name: f.dataType for f in df.schema.fields}
     for i, term in enumerate(order):
         c = term.expr()
-        dtype = df.select(c).schema.fields[0].dataType
+        if isinstance(term.column, str) and term.column in types:
+            dtype = types[term.column]
+        else:
+            dtype = df.select(c).schema.fields[0].dataType
         nulls_first = term.nulls_first if term.nulls_first is not None else not term.descending
         value = _negated(c, dtype) if term.descending else c
         if term.descending or not nulls_first:
