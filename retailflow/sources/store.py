@@ -159,6 +159,8 @@ class TableStore:
             current.write.mode("overwrite").partitionBy(PART).parquet(self.path(name))
             return
         touched = [r[0] for r in changes.select(PART).distinct().collect()]
+        if not touched:
+            return
         target = self.read_raw(name).where(F.col(PART).isin(touched))
         # Every key the change set names leaves its old row, so reapplying a
         # change set (a replay after a crash) gives the same table.
@@ -168,7 +170,7 @@ class TableStore:
         merged = kept.unionByName(current.select(*target.columns))
         staging = f"{self.path(name)}__staging"
         merged.write.mode("overwrite").partitionBy(PART).parquet(staging)
-        restaged = self.spark.read.parquet(staging)
+        restaged = self.spark.read.schema(merged.schema).parquet(staging)
         (restaged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.path(name)))
         emptied = set(touched) - {r[0] for r in restaged.select(PART).distinct().collect()}
