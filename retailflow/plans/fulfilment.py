@@ -47,13 +47,20 @@ def return_rate_by_brand(items: DataFrame, returns: DataFrame, products: DataFra
 
 
 def return_reasons_breakdown(returns: DataFrame) -> DataFrame:
+    """Returns per reason with share and mean days.
+
+    Free-text reasons make the number of distinct reasons grow with the
+    data, so the share divides by a total counted separately rather than by
+    a window over all reasons in one task.
+    """
     by_reason = returns.groupBy("reason").agg(
         F.count(F.lit(1)).alias("returns"),
         F.avg(F.col("return_days").cast("double")).alias("avg_return_days"),
     )
-    total = F.sum("returns").over(Window.partitionBy())
+    total = returns.count()
     return by_reason.select("reason", "returns",
-                            (F.col("returns").cast("double") / total).alias("share"),
+                            (F.col("returns").cast("double") / F.lit(float(max(total, 1))))
+                            .alias("share"),
                             "avg_return_days")
 
 

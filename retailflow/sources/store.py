@@ -178,3 +178,15 @@ class TableStore:
         for part in emptied:
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
                 f"{self.path(name)}/{PART}={part}")
+
+
+def materialize_sql(store: TableStore, name: str, sql: str,
+                    views: dict[str, DataFrame]) -> DataFrame:
+    """Run SQL over named DataFrames (registered as temporary views) and replace a table.
+
+    Catalyst inlines the views and any common table expressions, so the SQL
+    plans exactly like the equivalent DataFrame code.
+    """
+    for view, df in views.items():
+        df.createOrReplaceTempView(view)
+    return store.write_snapshot(name, store.spark.sql(sql))
