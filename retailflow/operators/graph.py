@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.session import checkpoint_dir
+
+
 def connected_components(ids: DataFrame, links: DataFrame, id_col: str = "id",
                          link_col: str = "link") -> DataFrame:
     """``(id, component)`` with ``component`` the smallest id of its component.
@@ -20,6 +23,7 @@ def connected_components(ids: DataFrame, links: DataFrame, id_col: str = "id",
     ``ids`` lists the records; ``links`` holds ``(id, link)`` memberships.
     Records with no link are their own component.
     """
+    checkpoint_dir(ids.sparkSession)
     members = links.where(F.col(link_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(link_col).alias("link")).distinct()
     labels = ids.select(F.col(id_col).alias("id")).distinct().withColumn("label", F.col("id"))

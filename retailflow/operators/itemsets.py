@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.session import checkpoint_dir
+
 
 def baskets(lines: DataFrame, basket_col: str, item_col: str) -> DataFrame:
     """Distinct ``(basket, item)`` pairs with both present."""
@@ -45,6 +47,7 @@ def frequent_pairs(pairs: DataFrame, min_count: int) -> DataFrame:
 
 def frequent_itemsets(pairs: DataFrame, min_count: int) -> DataFrame:
     """Every itemset (sorted ``items`` array) in at least ``min_count`` baskets."""
+    checkpoint_dir(pairs.sparkSession)
     level_items = frequent_items(pairs, min_count)
     kept = pairs.join(level_items.select("item"), "item", "left_semi").checkpoint()
     results = [level_items.select(F.array("item").alias("items"), "support")]
