@@ -89,6 +89,11 @@ def silver_customers(customers: DataFrame, ingested_at: Column | None = None) ->
     )
 
 
+def dropped_customer_rows(customers: DataFrame) -> DataFrame:
+    """How many raw customer rows the silver step drops for having no id (one row)."""
+    return customers.agg(F.count_if(F.col("customer_id").isNull()).alias("dropped_null_ids"))
+
+
 def silver_calendar(calendar_days: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """One row per date text, typed, with title-cased days and period labels."""
     one = keep_first(calendar_days, ["date"], ["day_name", "week_of_year", "year", "quarter"])

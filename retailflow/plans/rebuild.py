@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.plans import dimensions as dim
 from retailflow.plans import facts, summary
 from retailflow.plans.layers import Layers
 from retailflow.sources.bronze import BRONZE_SPECS
@@ -70,6 +71,10 @@ def full_refresh(spark: SparkSession, data_dir: str, store: TableStore) -> DataF
 
     counts = [store.read(n).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(n).alias("table_name"), "rows") for n in written]
+    dropped = dim.dropped_customer_rows(layers.raw("customers")).select(
+        F.lit("slv_customers dropped null ids").alias("table_name"),
+        F.col("dropped_null_ids").alias("rows"))
+    counts.append(dropped)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
