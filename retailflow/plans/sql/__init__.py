@@ -17,6 +17,17 @@ PRODUCTS = ["silver_brands_rows", "silver_categories_rows", "silver_products_row
             "gold_dim_products_rows"]
 CUSTOMERS = ["region_rows", "gold_dim_customers_rows"]
 DATES = ["gold_dim_date_rows"]
+# The order-line chain over the files landed before the refresh, then the refreshed summary.
+EARLY = ["silver_order_items_early", "gold_fact_order_items_early"]
+REFRESH = GOLD_ITEMS + EARLY + ["refreshed_summary"]
+
+# Reference tables derived from another by renaming it and filtering its raw input.
+VARIANTS = {
+    "silver_order_items_early": ("silver_order_items_first", "FROM order_items",
+                                 "FROM order_items WHERE file_time < TIMESTAMP '2025-12-15 00:00:00'"),
+    "gold_fact_order_items_early": ("gold_fact_order_items", "FROM silver_order_items_first",
+                                    "FROM silver_order_items_early"),
+}
 
 # Registered query -> (reference file, tables it builds on).
 ORACLES = {
@@ -69,10 +80,19 @@ ORACLES = {
     "duplicate_keys_report": ("duplicate_keys_report", []),
     "quality_violations": ("quality_violations", []),
     "value_range_report": ("value_range_report", []),
+    "null_counts_report": ("null_counts_report", []),
+    "distinct_values_report": ("distinct_values_report", []),
+    "schema_drift_report": ("schema_drift_report", []),
+    "quality_scorecard_by_file": ("quality_scorecard_by_file", GOLD_ITEMS[:1]),
+    "refresh_daily_summary": ("refresh_daily_summary", REFRESH),
+    "stale_summary_groups": ("stale_summary_groups", REFRESH),
 }
 
 
 def sql_text(name: str) -> str:
+    if name in VARIANTS:
+        base, old, new = VARIANTS[name]
+        return sql_text(base).replace(old, new)
     return resources.files(__package__).joinpath(f"{name}.sql").read_text().strip().rstrip(";")
 
 
