@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions import amounts as a
-from retailflow.functions import calendar as cal
 from retailflow.operators.ranking import positions
 
 
