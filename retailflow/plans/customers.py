@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions import amounts as a
 from retailflow.operators.ranking import positions
+from retailflow.session import checkpoint_dir
 
 
 def _currency():
@@ -67,12 +68,16 @@ def rfm_scores(items: DataFrame) -> DataFrame:
     """
     valid = items.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
                         & F.col("net_amount").isNotNull())
+    # Three scores and the latest date read the per-customer measures;
+    # computing them once and checkpointing to the shared folder keeps the
+    # fact chain from running several times.
+    checkpoint_dir(items.sparkSession)
     per = valid.groupBy("customer_id", _currency()).agg(
         F.max("transaction_date").alias("_last"),
         F.count_distinct("transaction_id").alias("frequency"),
         a.money_sum("net_amount").alias("monetary"),
-    )
-    latest = valid.agg(F.max("transaction_date")).first()[0]
+    ).checkpoint()
+    latest = per.agg(F.max("_last")).first()[0]
     base = per.select("customer_id", "currency",
                       F.datediff(F.lit(latest), "_last").alias("recency_days"),
                       "frequency", "monetary")
