@@ -27,6 +27,10 @@ VARIANTS = {
                                  "FROM order_items WHERE file_time < TIMESTAMP '2025-12-15 00:00:00'"),
     "gold_fact_order_items_early": ("gold_fact_order_items", "FROM silver_order_items_first",
                                     "FROM silver_order_items_early"),
+    "silver_batch_0": ("silver_order_items_last", "FROM order_items",
+                       "FROM order_items WHERE file_time < TIMESTAMP '2025-10-01 00:00:00'"),
+    "silver_batch_1": ("silver_order_items_last", "FROM order_items",
+                       "FROM order_items WHERE file_time >= TIMESTAMP '2025-10-01 00:00:00'"),
 }
 
 # Registered query -> (reference file, tables it builds on).
@@ -86,6 +90,11 @@ ORACLES = {
     "quality_scorecard_by_file": ("quality_scorecard_by_file", GOLD_ITEMS[:1]),
     "refresh_daily_summary": ("refresh_daily_summary", REFRESH),
     "stale_summary_groups": ("stale_summary_groups", REFRESH),
+    "order_items_change_feed": ("order_items_change_feed", ["silver_batch_0", "silver_batch_1"]),
+    "infer_feed_schema": ("infer_feed_schema", []),
+    "stream_daily_sales": ("daily_orders_summary", GOLD_ITEMS),
+    "stream_first_orders": ("stream_first_orders", []),
+    "stream_hourly_units_watermarked": ("stream_hourly_units_watermarked", []),
 }
 
 

@@ -16,7 +16,9 @@ FROM (
   SELECT *, row_number() OVER (
            PARTITION BY order_id, item_seq
            ORDER BY file_time NULLS FIRST, source_file NULLS FIRST, quantity NULLS FIRST,
-                    unit_price NULLS FIRST, discount_pct NULLS FIRST, tax_amount NULLS FIRST) AS rn
+                    unit_price NULLS FIRST, discount_pct NULLS FIRST, tax_amount NULLS FIRST,
+                    -- remaining ties break on every column, as the jobs do
+                    order_id NULLS FIRST, item_seq NULLS FIRST, dt NULLS FIRST, order_ts NULLS FIRST, customer_id NULLS FIRST, product_id NULLS FIRST, quantity NULLS FIRST, unit_price_currency NULLS FIRST, unit_price NULLS FIRST, discount_pct NULLS FIRST, tax_amount NULLS FIRST, channel NULLS FIRST, coupon_code NULLS FIRST, source_file NULLS FIRST, file_time NULLS FIRST) AS rn
   FROM (
     SELECT order_id,
            CASE WHEN regexp_full_match(item_seq, '-?[0-9]+') THEN TRY_CAST(item_seq AS INTEGER) END AS item_seq,

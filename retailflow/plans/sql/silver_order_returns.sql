@@ -5,7 +5,9 @@ FROM (
   SELECT *, row_number() OVER (
            PARTITION BY order_id
            ORDER BY return_ts DESC NULLS LAST, file_time DESC NULLS LAST,
-                    source_file DESC NULLS LAST, reason ASC NULLS FIRST) AS rn
+                    source_file DESC NULLS LAST, reason ASC NULLS FIRST,
+                    order_id NULLS FIRST, order_dt NULLS FIRST, return_ts NULLS FIRST, reason NULLS FIRST,
+                    source_file NULLS FIRST, file_time NULLS FIRST) AS rn
   FROM (
     SELECT order_id,
            CASE WHEN regexp_full_match(order_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

@@ -70,8 +70,10 @@ def first_orders(lines: DataFrame) -> DataFrame:
     valid = lines.select("customer_id", "order_id", p.as_timestamp("order_ts").alias("ts"),
                          "file_time").where(F.col("customer_id").isNotNull()
                                             & F.col("ts").isNotNull())
+    # A null order id sorts after every id: the smallest id is a real one when there is one.
     best = valid.groupBy("customer_id").agg(
-        F.min(F.struct("ts", "order_id", "file_time")).alias("_first"))
+        F.min(F.struct("ts", F.col("order_id").isNull().alias("_no_id"), "order_id",
+                       "file_time")).alias("_first"))
     return best.select("customer_id", F.col("_first.order_id").alias("first_order_id"),
                        F.col("_first.ts").alias("first_order_ts"),
                        F.col("_first.file_time").alias("first_landed_at"))
