@@ -77,7 +77,7 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     A feed stored as one large Parquet row group scans in a single task, so
     its parsing and map-side aggregation would run on one core. Many-file
     inputs already scan in parallel and are returned unchanged, adding no
-    shuffle.
+    shuffle. Only fact feeds, which carry the volume, are spread.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -93,7 +93,9 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     ensure_utc(spark)
     feed = FEEDS[name]
-    df = spread(spark, spark.read.parquet(feed_path(data_dir, name)))
+    df = spark.read.parquet(feed_path(data_dir, name))
+    if feed.is_fact:
+        df = spread(spark, df)
     present = set(df.columns)
     cols = [
         F.col(c) if c in present else F.lit(None).cast("string").alias(c)
