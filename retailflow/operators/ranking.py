@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,20 +65,27 @@ def positions(
     tagged = spread.withColumn("_part", F.spark_partition_id())
 
     schema = T.StructType(tagged.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    group_idx = [tagged.columns.index(g) for g in group]
+    group_cols = list(group)
 
     def number(batches):
-        counters: dict = {}
+        # Rows arrive sorted within the task; count per group across batches.
+        seen: dict = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = list(zip(*[pdf.iloc[:, i] for i in group_idx])) if group_idx else [()] * len(pdf)
-            local = []
-            for key in keys:
-                key = tuple(None if pd.isna(x) else x for x in key)
-                counters[key] = counters.get(key, 0) + 1
-                local.append(counters[key])
-            yield pdf.assign(_local=pd.Series(local, index=pdf.index, dtype="int64"))
+            if group_cols:
+                # One text key per row; a null part encodes apart from every value.
+                parts = [("v" + pdf[c].astype(str)).where(pdf[c].notna(), "n") for c in group_cols]
+                key = parts[0].str.cat(parts[1:], sep="\x1f") if len(parts) > 1 else parts[0]
+                codes, uniques = pd.factorize(key)
+            else:
+                codes, uniques = np.zeros(len(pdf), dtype=np.int64), [""]
+            local = pd.Series(codes).groupby(codes).cumcount().to_numpy() + 1
+            base = np.array([seen.get(u, 0) for u in uniques], dtype=np.int64)
+            sizes = np.bincount(codes, minlength=len(uniques))
+            for u, b, n in zip(uniques, base, sizes):
+                seen[u] = int(b + n)
+            yield pdf.assign(_local=(local + base[codes]).astype("int64"))
 
     numbered = tagged.mapInPandas(number, schema)
     counts = tagged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))

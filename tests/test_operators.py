@@ -53,7 +53,12 @@ def test_top_k_and_positions_match_brute_force(spark):
             for rank, (_, i) in enumerate(sorted(items)[:5])}
     assert {(r.g, r["rank"], r.id) for r in top} == want
 
-    pos = positions(df, ["g"], [F.asc("v"), F.asc("id")], "p", "n").collect()
+    # Small Arrow batches make each task number its rows across several batches.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        pos = positions(df, ["g"], [F.asc("v"), F.asc("id")], "p", "n").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want_pos = {}
     for g, items in by_group.items():
         for p, (_, i) in enumerate(sorted(items, key=lambda x: (-x[0], x[1]))):
