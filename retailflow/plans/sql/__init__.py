@@ -34,7 +34,7 @@ VARIANTS = {
 }
 
 # Registered query -> (reference file, tables it builds on).
-ORACLES = {
+EXPECTED_RESULTS = {
     "gold_fact_order_items": ("gold_fact_order_items", GOLD_ITEMS[:1]),
     "gold_fact_order_returns": ("gold_fact_order_returns", RETURNS[:1]),
     "gold_fact_order_shipments": ("gold_fact_order_shipments", SHIPMENTS[:1]),
@@ -120,5 +120,5 @@ def compose(name: str, builds_on: list[str]) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def oracle_queries() -> dict[str, str]:
-    return {query: compose(name, deps) for query, (name, deps) in ORACLES.items()}
+def expected_result_sql() -> dict[str, str]:
+    return {query: compose(name, deps) for query, (name, deps) in EXPECTED_RESULTS.items()}
