@@ -134,7 +134,12 @@ def run_hourly_units(spark: SparkSession, landing_dir: str, root: str,
     """Watermarked streaming hourly units; returns the table and late rows dropped.
 
     State is bounded: hours older than the watermark are finalised and
-    evicted, and rows for them are dropped (counted in the progress).
+    evicted, and rows for them are dropped (counted in the progress). Spark
+    judges late rows against the watermark of the previous micro-batch, so
+    a row is dropped one batch later than under :func:`hourly_units_replay`,
+    which applies the limit exactly per landing batch. The dropped count is
+    Spark's ``numRowsDroppedByWatermark``: rows the state operator discarded,
+    which need not equal the number of late input lines.
     """
     store = TableStore(spark, f"{root.rstrip('/')}/tables")
     stream = read_landing_stream(spark, landing_dir, "order_items", max_files)

@@ -120,3 +120,24 @@ def test_hourly_units_replay_matches_rule(spark):
     assert got == {("2024-03-03T10:00:00", 1, 1), ("2024-03-01T10:00:00", 1, 3),
                    ("2024-03-01T09:00:00", 1, 4)}
     assert dropped.count() == 1
+
+
+def test_watermarked_hourly_units_drop_rows_far_behind(spark):
+    # Spark judges late rows against the watermark of the batch before, so the
+    # late row comes in the third landing file.
+    root = tempfile.mkdtemp(prefix="hourly-test-")
+    landing = os.path.join(root, "landing")
+    _land(spark, landing, ORDER_ITEMS, "i1.parquet",
+          [_item("O1", "1", "2", "1.00", ts="2024-03-05 10:15:00")], DAY)
+    _land(spark, landing, ORDER_ITEMS, "i2.parquet",
+          [_item("O2", "1", "1", "1.00", ts="2024-03-05 11:00:00")], DAY + dt.timedelta(days=1))
+    _land(spark, landing, ORDER_ITEMS, "i3.parquet",
+          [_item("O3", "1", "3", "1.00", ts="2024-03-01 09:00:00"),
+           _item("O4", "1", "4", "1.00", ts="2024-03-04 12:30:00")], DAY + dt.timedelta(days=2))
+    table, dropped = live.run_hourly_units(spark, landing, os.path.join(root, "state"),
+                                           max_files=1)
+    got = {(r.window_start.isoformat(), r.lines, r.units) for r in table.collect()}
+    assert got == {("2024-03-05T10:00:00", 1, 2), ("2024-03-05T11:00:00", 1, 1),
+                   ("2024-03-04T12:00:00", 1, 4)}
+    # Spark's own count of rows its state operator discarded as late.
+    assert dropped >= 1
