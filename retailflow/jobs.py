@@ -28,10 +28,20 @@ def _layers(spark: SparkSession, data_dir: str) -> Layers:
     return Layers(spark, data_dir)
 
 
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replace the snapshot table ``name`` (keeping columns of earlier snapshots) and read it.
+
+    The table lives in a fresh folder under the checkpoint directory; reading
+    it back gives every reader the same stored load time.
+    """
+    store = TableStore(spark, scratch_root(spark, "snapshots"))
+    return store.write_snapshot(name, df)
+
+
 # Bronze ------------------------------------------------------------------------
 
 def _bronze_dimension(spark, data_dir, name) -> DataFrame:
-    return _layers(spark, data_dir).bronze_dimension(name)
+    return _written(spark, f"brz_{name}", _layers(spark, data_dir).bronze_dimension(name))
 
 
 def bronze_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,23 +82,23 @@ def bronze_order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 # Silver ------------------------------------------------------------------------
 
 def silver_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).silver_brands
+    return _written(spark, "slv_brands", _layers(spark, data_dir).silver_brands)
 
 
 def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).silver_categories
+    return _written(spark, "slv_category", _layers(spark, data_dir).silver_categories)
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).silver_products
+    return _written(spark, "slv_products", _layers(spark, data_dir).silver_products)
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).silver_customers
+    return _written(spark, "slv_customers", _layers(spark, data_dir).silver_customers)
 
 
 def silver_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).silver_calendar
+    return _written(spark, "slv_calendar", _layers(spark, data_dir).silver_calendar)
 
 
 def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,15 +120,15 @@ def silver_order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 # Gold --------------------------------------------------------------------------
 
 def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).dim_products
+    return _written(spark, "gld_dim_products", _layers(spark, data_dir).dim_products)
 
 
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).dim_customers
+    return _written(spark, "gld_dim_customers", _layers(spark, data_dir).dim_customers)
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).dim_date
+    return _written(spark, "gld_dim_date", _layers(spark, data_dir).dim_date)
 
 
 def gold_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
