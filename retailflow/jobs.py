@@ -81,6 +81,14 @@ def bronze_order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Silver ------------------------------------------------------------------------
 
+def _upserted(spark: SparkSession, name: str, rows: DataFrame, keys: list[str], date_col: str,
+              columns: list[str]) -> DataFrame:
+    """Upsert one batch into a keyed silver table (change log first) and read the table."""
+    store = TableStore(spark, scratch_root(spark, "silver"))
+    store.upsert(name, rows, keys, 0, month_partition(date_col))
+    return store.read(name).select(*columns)
+
+
 def silver_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, "slv_brands", _layers(spark, data_dir).silver_brands)
 
@@ -102,19 +110,23 @@ def silver_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).silver_order_items("first")
+    return _upserted(spark, "slv_order_items", _layers(spark, data_dir).silver_order_items("first"),
+                     facts.ORDER_ITEM_KEYS, "dt", facts.SILVER_ORDER_ITEMS_COLUMNS)
 
 
 def silver_order_items_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).silver_order_items("last")
+    return _upserted(spark, "slv_order_items", _layers(spark, data_dir).silver_order_items("last"),
+                     facts.ORDER_ITEM_KEYS, "dt", facts.SILVER_ORDER_ITEMS_COLUMNS)
 
 
 def silver_order_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).silver_order_returns
+    return _upserted(spark, "slv_order_returns", _layers(spark, data_dir).silver_order_returns,
+                     facts.RETURN_KEYS, "order_dt", facts.SILVER_RETURNS_COLUMNS)
 
 
 def silver_order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).silver_order_shipments
+    return _upserted(spark, "slv_order_shipments", _layers(spark, data_dir).silver_order_shipments,
+                     facts.SHIPMENT_KEYS, "order_dt", facts.SILVER_SHIPMENTS_COLUMNS)
 
 
 # Gold --------------------------------------------------------------------------
