@@ -1,11 +1,13 @@
-"""Connected components of records linked through shared attribute values.
-
-The graph is bipartite (record ids and link values), so no pairs are ever
-emitted within a value group: a value shared by a third of all records is
-one group whose label is a single ``min`` aggregate, combined map-side.
-Labels shrink to the component's smallest id by alternating two
-aggregates until no label changes; each round's labels are checkpointed to
-the shared checkpoint folder, which cuts the lineage and survives lost executors.
+"""Connected components of linked records.
+
+Edges are turned into stars by alternating two steps. The first links every
+neighbour with a larger id to the smallest id around a node; the second does
+the same for the neighbours with a smaller id. The number of rounds grows with
+the logarithm of the longest chain of links. A node's smallest neighbour is an
+aggregate that combines before the shuffle, and it is checkpointed before it
+meets the edges again, so Spark may split a node that holds a large share of
+them. Each round's edges are checkpointed to the shared checkpoint folder, which
+cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -16,27 +18,58 @@ from pyspark.sql import functions as F
 from retailflow.session import checkpoint_dir
 
 
+def _around(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour of each node, a table of its own."""
+    return edges.groupBy("node").agg(F.min("other").alias("least")).checkpoint()
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
+
+
+def component_labels(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(id, component)`` of every node that an edge links to another node.
+
+    ``component`` is the smallest id that can be reached. Edges with a null end,
+    loops and repeated edges add nothing; without edges the result is empty.
+    """
+    checkpoint_dir(edges.sparkSession)
+    edges = (edges.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
+             .distinct().checkpoint())
+    before = _state(edges)
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        larger = (both.join(_around(both), "node").where(F.col("other") > F.col("node"))
+                  .select(F.col("other").alias("node"), F.least("node", "least").alias("other"))
+                  .distinct().checkpoint())
+        least = _around(larger)
+        smaller = (larger.join(least, "node").where(F.col("other") > F.col("least"))
+                   .select(F.col("other").alias("node"), F.col("least").alias("other")))
+        edges = (smaller.unionByName(least.select("node", F.col("least").alias("other")))
+                 .distinct().checkpoint())
+        after = _state(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("other").alias("id")).distinct()
+    return (edges.select(F.col("node").alias("id"), F.col("other").alias("component"))
+            .unionByName(roots.select("id", F.col("id").alias("component"))))
+
+
 def connected_components(ids: DataFrame, links: DataFrame, id_col: str = "id",
                          link_col: str = "link") -> DataFrame:
     """``(id, component)`` with ``component`` the smallest id of its component.
 
-    ``ids`` lists the records; ``links`` holds ``(id, link)`` memberships.
-    Records with no link are their own component.
+    ``ids`` lists the records; ``links`` holds ``(id, link)`` memberships. Each
+    record is linked to the smallest id of its link value, so no pairs are
+    emitted within a value that many records share. Records with no link are
+    their own component.
     """
     checkpoint_dir(ids.sparkSession)
-    members = links.where(F.col(link_col).isNotNull()).select(
+    members = links.where(F.col(link_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(link_col).alias("link")).distinct()
-    labels = ids.select(F.col(id_col).alias("id")).distinct().withColumn("label", F.col("id"))
-    while True:
-        link_label = members.join(labels, "id").groupBy("link").agg(
-            F.min("label").alias("link_label"))
-        proposed = members.join(link_label, "link").groupBy("id").agg(
-            F.min("link_label").alias("proposed"))
-        updated = labels.join(proposed, "id", "left").select(
-            "id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("_changed"),
-        ).checkpoint()
-        labels = updated.drop("_changed")
-        if updated.where(F.col("_changed")).limit(1).count() == 0:
-            break
-    return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))
+    first = members.groupBy("link").agg(F.min("id").alias("first")).checkpoint()
+    labels = component_labels(members.join(first, "link"), "id", "first")
+    return (ids.select(F.col(id_col).alias("id")).distinct().join(labels, "id", "left")
+            .select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("component")))
