@@ -103,8 +103,18 @@ class Vocabulary:
         for k, n, words in by_class:
             mass[k] += n + words
             tokens, distinct = tokens + n, distinct + words
+        # Whole bands of equally frequent words are taken from the top, as many as fit, so that
+        # the driver gets no more than the known words however many tasks hold the counts.
+        band = F.floor(F.log("n") * 50)
+        lowest, fit = None, 1
+        for row in counts.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():
+            fit += row[1]
+            if fit > known_words:
+                break
+            lowest = row[0]
+        known = (F.length("word") == 0) | (F.lit(False) if lowest is None else band >= lowest)
         # The end of a text comes first, so that it is always an output.
-        top = counts.orderBy((F.length("word") > 0).asc(), F.desc("n"), "word").limit(known_words).collect()
+        top = sorted(counts.where(known).collect(), key=lambda r: (len(r[0]) > 0, -r[2], bytes(r[0])))
         words, n = [bytes(r[0]) for r in top] or [END], np.array([r[2] for r in top] or [0], dtype=np.int64)
         out = cls(words, n, tokens, distinct, mass)
         np.subtract.at(out.mass, out.classes[:out.n_outputs], n[:out.n_outputs] + (len(top) > 0))

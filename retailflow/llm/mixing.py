@@ -61,9 +61,9 @@ def targets(totals: DataFrame, share: float = SHARE, max_epochs: int = MAX_EPOCH
     so_far, every = full_at.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(F.lit(1))
     left = F.sum("source_size").over(every) * share - F.coalesce(F.sum(cap).over(so_far), F.lit(0.0))
     still = F.sum("_weight").over(every) - F.coalesce(F.sum("_weight").over(so_far), F.lit(0.0))
-    levels = weighed.withColumn("_level", left / still)
-    # The level rises with each source that is full; the first that isn't full sets it for the rest.
-    open_level = F.min(F.when(cap / F.col("_weight") > F.col("_level"), F.struct(cap / F.col("_weight"), "_level"))).over(every)
+    levels = weighed.select("*", (left / still).alias("_level"), F.row_number().over(full_at).alias("_place"))
+    # The first source that isn't full sets the level for all after it.
+    open_level = F.min(F.when(cap / F.col("_weight") > F.col("_level"), F.struct("_place", "_level"))).over(every)
     level = open_level.getField("_level")
     return levels.select("source", "source_size", F.when(level.isNull(), cap).otherwise(
         F.least(cap, level * F.col("_weight"))).alias("target"))
@@ -123,11 +123,13 @@ def mixed_documents(docs: DataFrame, quality: Column | None = None, **settings)
     A document that a budget cuts comes last with its first words only, one
     space between them. Of rows that repeat an id, each is taken alike.
     """
-    taken = mix(docs, quality, **settings).where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    passes = docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn(
-        "_pass", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
-    left = (F.col("_taken") - (F.col("_pass") - 1) * F.col("_size")).cast("int")
-    spaces = "[ \\t-\\r]+"
-    first_words = F.array_join(F.slice(F.split(F.regexp_replace("text", "^" + spaces, ""), spaces), 1, left), " ")
-    return passes.withColumn("text", F.when(left < F.col("_size"), first_words).otherwise(F.col("text"))).select(*docs.columns)
+    taken = mix(docs, quality, **settings).where("taken > 0").groupBy("doc_id").agg(
+        F.max("size").alias("size"), F.max("taken").alias("taken"))
+    # The document travels as one column, so none of its names can clash with those used here.
+    passes = docs.select(F.struct("*").alias("row")).join(taken, F.col("row.doc_id") == F.col("doc_id")).select(
+        "row", "size", "taken", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("turn"))
+    left = (F.col("taken") - (F.col("turn") - 1) * F.col("size")).cast("int")
+    spaces, text = "[ \\t-\\r]+", F.col("row.text")
+    first_words = F.array_join(F.slice(F.split(F.regexp_replace(text, "^" + spaces, ""), spaces), 1, left), " ")
+    return passes.select(*[(F.when(left < F.col("size"), first_words).otherwise(text) if c == "text" else F.col("row").getField(c)).alias(c)
+                           for c in docs.columns])

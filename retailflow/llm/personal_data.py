@@ -155,13 +155,18 @@ def _gather(at: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 def train(labels: np.ndarray, features: np.ndarray, edges: np.ndarray, steps: int = 300) -> Model:
     """Fit the potentials by pseudo-likelihood to the labels that the patterns give.
 
-    The skip strengths start from, and are drawn to, clear agreement: few
-    documents repeat a field, and the patterns miss some of those that do.
+    The skip strengths start from, and are drawn to, clear agreement, since few
+    documents repeat a field. A word that no pattern covers but that resembles a
+    known field has no certain label, and nothing is learnt from it.
     """
     n = len(KINDS) + 1
     model = Model(np.zeros((32 + SHAPES, n)), np.zeros((n, n)), np.array([0.0, 9.0, 7.0]))
     if not len(labels):
         return model
+    unsure = np.zeros(len(labels), dtype=bool)
+    for a, b in edges[edges[:, 2] != CHAIN][:, :2]:
+        unsure[[a, b]] |= (labels[[a, b]] == 0) & (labels[[b, a]] > 0)
+    edges = edges[~unsure[edges[:, 0]] & ~unsure[edges[:, 1]]]
     prior = model.skip.copy()
     one = np.eye(n)[labels]
     a, b, kind = np.concatenate([edges, edges[:, [1, 0, 2]]]).T if len(edges) else np.zeros((3, 0), np.int64)
@@ -170,6 +175,7 @@ def train(labels: np.ndarray, features: np.ndarray, edges: np.ndarray, steps: in
         score = model.words[features].sum(axis=1)
         score += _gather(a, np.where(chain[:, None], model.chain[labels[b]], model.skip[kind][:, None] * one[b]), len(labels))
         slope = (one - _softmax(score)) / len(labels)
+        slope[unsure] = 0
         rate = 8.0
         for column in features.T:
             model.words += rate * _gather(column, slope, len(model.words))

@@ -56,9 +56,9 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_quality_weight(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``quality_weight``: 2 for documents labelled good, 0.5 for bad ones, 1 for all others."""
     weight = F.when(is_good(), 2.0).when(~is_good(), 0.5).otherwise(1.0)
-    known = labels.groupBy(F.col("doc_id").alias("_labelled")).agg(F.min(weight).alias("_weight"))
-    return docs.join(known, F.col("doc_id") == F.col("_labelled"), "left").select(
-        *docs.columns, F.coalesce("_weight", F.lit(1.0)).alias("quality_weight"))
+    known = labels.groupBy("doc_id").agg(F.min(weight).alias("weight"))
+    return docs.join(known, docs["doc_id"] == known["doc_id"], "left").select(
+        docs["*"], F.coalesce(known["weight"], F.lit(1.0)).alias("quality_weight"))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,5 +140,5 @@ def first_of_each_group(docs: DataFrame) -> DataFrame:
     """
     groups = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("rows")).checkpoint()
-    kept = docs.join(groups.select(F.col("doc_id").alias("_kept")), F.col("doc_id") == F.col("_kept"), "left_semi")
+    kept = docs.join(groups, docs["doc_id"] == groups["doc_id"], "left_semi")
     return kept.dropDuplicates(["doc_id"]) if groups.where("rows > 1").head(1) else kept
