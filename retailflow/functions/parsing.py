@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_SHAPE = r"^-?[0-9]+$"
-DIGITS_SHAPE = r"^[0-9]+$"
+# \z ends a value; $ would also match before a final line break.
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+INTEGER_SHAPE = r"^-?[0-9]+\z"
+DIGITS_SHAPE = r"^[0-9]+\z"
 # Plain digits with an optional decimal point; no sign, separators or symbols.
-DECIMAL_SHAPE = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-FRACTION_SHAPE = r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_SHAPE = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+FRACTION_SHAPE = r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 MONEY = "decimal(18,2)"
 PERCENT = "decimal(5,2)"

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.session import checkpoint_dir
+
 TOP_K_SALT_BUCKETS = 64
 
 
@@ -62,7 +64,9 @@ def positions(
     group = list(group)
     sort_cols = [F.col(g).asc_nulls_first() for g in group] + list(order)
     spread = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-    tagged = spread.withColumn("_part", F.spark_partition_id())
+    # Numbers and counts must come from one evaluation: another may cut the ranges elsewhere.
+    checkpoint_dir(df.sparkSession)
+    tagged = spread.withColumn("_part", F.spark_partition_id()).checkpoint()
 
     schema = T.StructType(tagged.schema.fields + [T.StructField("_local", T.LongType(), False)])
     group_cols = list(group)

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.sources.store import is_missing
+
 
 def frozen_types(spark: SparkSession, location: str, infer: DataFrame) -> dict[str, str]:
     """``{column: type}`` stored at ``location``; ``infer`` is evaluated only on first use.
@@ -23,8 +26,9 @@ def frozen_types(spark: SparkSession, location: str, infer: DataFrame) -> dict[s
         stored = spark.read.text(location).first()
         if stored is not None:
             return json.loads(stored[0])
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if not is_missing(error):  # types that can't be read just now must not be inferred anew
+            raise
     rows = infer.orderBy("position").collect()
     types = {r.column_name: r.inferred_type for r in rows}
     spark.createDataFrame([(json.dumps(types),)], "value string").coalesce(1) \

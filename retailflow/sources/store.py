@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,11 @@ def month_partition(date_col: str) -> Column:
                       F.lit(NULL_PART))
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is there yet, not for any other reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 @dataclass
 class TableStore:
     spark: SparkSession
@@ -47,15 +53,19 @@ class TableStore:
         try:
             self.spark.read.text(f"{path}/_SUCCESS")
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if is_missing(error):
+                return False
+            raise
 
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if is_missing(error):
+                return False
+            raise
 
     def read(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))
@@ -129,7 +139,7 @@ class TableStore:
             changes.write.mode("overwrite").parquet(changes_dir)
         changes = self.spark.read.parquet(changes_dir).withColumn(
             "_batch_id", F.lit(batch_id).cast("bigint"))
-        self._apply(name, changes, keys, target_exists)
+        self._apply(name, changes, keys, batch_id, target_exists)
         return changes.drop(PART)
 
     def _changes(self, target, staged, keys, batch_id, survivor):
@@ -151,7 +161,7 @@ class TableStore:
         pre = matched.select(*staged.columns).withColumn(u.CHANGE_TYPE, F.lit(u.PREIMAGE))
         return inserts.unionByName(pre).unionByName(post)
 
-    def _apply(self, name, changes, keys, target_exists):
+    def _apply(self, name, changes, keys, batch_id, target_exists):
         """Rewrite only the partitions the change set touches."""
         current = changes.where(F.col(u.CHANGE_TYPE).isin(*u.CURRENT_CHANGE_TYPES)).drop(
             u.CHANGE_TYPE, "_batch_id")
@@ -168,8 +178,10 @@ class TableStore:
         cond = u.null_safe_match(target, gk, keys, [f"_k_{k}" for k in keys])
         kept = target.join(gk, cond, "left_anti")
         merged = kept.unionByName(current.select(*target.columns))
-        staging = f"{self.path(name)}__staging"
-        merged.write.mode("overwrite").partitionBy(PART).parquet(staging)
+        # Each batch has its own folder, replaced whole whatever the session's overwrite mode.
+        staging = f"{self.path(name)}__staging/_batch_id={batch_id}"
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(PART).parquet(staging))
         restaged = self.spark.read.schema(merged.schema).parquet(staging)
         (restaged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.path(name)))

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from retailflow import jobs
-from retailflow.session import checkpoint_dir
+from retailflow.session import RECOMMENDED_CONF, checkpoint_dir
 from retailflow.sources.store import TableStore
 
 KEYS = st.sampled_from(["a", "b", "c", "d", None])
@@ -62,3 +62,18 @@ def test_incremental_and_full_builds_agree(spark, sf0001):
     full = jobs.daily_orders_summary(spark, sf0001)
     assert sorted(map(tuple, refreshed.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
     assert jobs.stale_summary_groups(spark, sf0001, split="2100-01-01 00:00:00").count() == 0
+
+
+def test_a_key_that_changes_partition_stays_single(spark, tmp_path):
+    """Also with dynamic partition overwrite, which the recommended settings turn on."""
+    name = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(name)
+    try:
+        for mode in (before, RECOMMENDED_CONF[name]):
+            store = TableStore(spark, f"{tmp_path}/{mode}-{before}")
+            spark.conf.set(name, mode)
+            for batch, rows in enumerate([[("a", "m1", 1), ("b", "m1", 1)], [("a", "m2", 2)], [("a", "m3", 3)], [("b", "m2", 4)]]):
+                store.upsert("t", spark.createDataFrame(rows, "k string, m string, v int"), ["k"], batch, F.col("m"))
+            assert sorted(tuple(r) for r in store.read("t").collect()) == [("a", "m3", 3), ("b", "m2", 4)]
+    finally:
+        spark.conf.set(name, before)

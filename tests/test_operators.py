@@ -6,6 +6,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from retailflow.operators import itemsets, sketches
@@ -143,3 +144,14 @@ def test_bernoulli_by_key_is_seeded_and_keeps_whole_keys(spark):
     chosen = {r.k for r in got}
     assert abs(len(chosen) - 50) <= 4 * math.sqrt(0.0099 * 5000) + 1
     assert len(got) == 3 * len(chosen)
+
+
+def test_positions_keep_every_row_of_a_large_table(spark):
+    n = 300_000
+    df = spark.range(0, n, 1, 8).select(
+        F.xxhash64("id").alias("v"), "id", (F.col("id") % 3).alias("g"), F.repeat(F.lit("x"), 20).alias("extra"))
+    got = positions(df, ["g"], [F.col("v"), F.col("id")], size_col="n")
+    exact = Window.partitionBy("g").orderBy("v", "id")
+    row = got.withColumn("want", F.row_number().over(exact)).agg(
+        F.count(F.lit(1)), F.countDistinct("id"), F.count_if(F.col("want") != F.col("position")), F.min("n"), F.max("n")).first()
+    assert tuple(row) == (n, n, 0, n // 3, n // 3)
