@@ -37,7 +37,7 @@ def word_features(words: list[bytes]) -> np.ndarray:
     words = set(words)
     parts = {b"\n" + w[:4] for w in words} | {b"\r" + w[:5] for w in words} | {b"\t" + w[-2:] for w in words}
     found = {*map(zlib.crc32, words), *map(zlib.crc32, parts)}
-    return np.sort(np.fromiter(found, dtype=np.int64, count=len(found)))
+    return np.sort(np.fromiter(found, dtype=np.uint32, count=len(found)).view(np.int32))
 
 
 _CLASSES = np.zeros((256, 6))
@@ -100,10 +100,10 @@ class Words:
 
     @classmethod
     def learn(cls, rows: list[np.ndarray], y: np.ndarray, most: int = 400) -> Words:
-        sizes = [len(r) for r in rows]
-        keys, at = np.unique(np.concatenate(rows), return_inverse=True) if rows else (np.zeros(0, np.int64),) * 2
-        total = np.bincount(at, minlength=len(keys))
-        good = np.bincount(at, np.repeat(y, sizes), len(keys))
+        keys, total = np.unique(np.concatenate(rows), return_counts=True)
+        liked, times = np.unique(np.concatenate([r for r, answer in zip(rows, y) if answer]), return_counts=True)
+        good = np.zeros(len(keys))
+        good[np.searchsorted(keys, liked)] = times
         share, n = y.mean(), len(y)
         spread = total * share * (1 - share) * (1 - total / n) + 1e-9
         z = np.abs(good - total * share) / np.sqrt(spread + 0.5)
@@ -145,7 +145,7 @@ def train(words: list[np.ndarray], page: np.ndarray, label: np.ndarray, rounds:
     if not len(known) or label[known].min() == label[known].max():
         share = label[known].mean() if len(known) else 1.0
         flat = np.log((share + 1e-3) / (1 - share + 1e-3))
-        return Model(Words(np.zeros(0, np.int64), np.zeros(1)), np.zeros(PAGE + 1), np.array([0.0, 0, 0, flat]))
+        return Model(Words(np.zeros(0, np.int32), np.zeros(1)), np.zeros(PAGE + 1), np.array([0.0, 0, 0, flat]))
     held, first = known[::5], np.setdiff1d(known, known[::5])
     taught = [label.copy(), label.copy()]  # what the word view and the page view learn from
     for y in taught:
@@ -200,16 +200,16 @@ def fit(docs: DataFrame, labels: DataFrame, good: Column, labelled_rows: int = L
         for batch in batches:
             words, page = _features(batch)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(3), pa.array(words, pa.list_(pa.int64())), pa.array(list(page), pa.list_(pa.float64()))],
+                [batch.column(3), pa.array(words, pa.list_(pa.int32())), pa.array(list(page), pa.list_(pa.float64()))],
                 ["doc_id", "words", "page"])
 
     rows = docs.where(F.col("doc_id").isin(list(chosen))).select(
         F.col("text").cast("string"), F.col("lang").cast("string"), F.col("source").cast("string"), F.col("doc_id").cast("bigint"))
-    sample = rows.mapInArrow(encode, "doc_id bigint, words array<bigint>, page array<double>").toArrow()
-    sample = sample.take(pa.compute.sort_indices(sample["doc_id"])).combine_chunks()
-    words = [w.values.to_numpy() for w in sample["words"]]
-    page = np.array([p.values.to_numpy() for p in sample["page"]]).reshape(-1, PAGE)
-    return train(words, page, np.array([chosen[i] for i in sample["doc_id"].to_pylist()], dtype=float))
+    sample = rows.mapInArrow(encode, "doc_id bigint, words array<int>, page array<double>").toArrow()
+    order = np.argsort(sample["doc_id"].to_numpy(), kind="stable")  # whichever task ended first
+    words, page = ([v.values.to_numpy() for v in sample[c]] for c in ("words", "page"))
+    label = np.array([chosen[i] for i in sample["doc_id"].to_pylist()], dtype=float)
+    return train([words[i] for i in order], np.array(page).reshape(-1, PAGE)[order], label[order])
 
 
 def _quality(model: Model):
