@@ -29,16 +29,15 @@ KEY_BUCKETS = 4096
 SEED = 17
 
 
-def sizes(docs: DataFrame, quality: Column) -> DataFrame:
-    """``(doc_id, source, weight, size)``; size counts a text's words, 0 for null."""
+def sizes(docs: DataFrame) -> DataFrame:
+    """``(doc_id, source, size)``; size counts a text's words, 0 for null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(word_counts(batch.column(3)))], ["doc_id", "source", "weight", "size"])
+                [*batch.columns[:2], pa.array(word_counts(batch.column(2)))], ["doc_id", "source", "size"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"),
-                       quality.cast("double").alias("weight"), F.col("text"))
-    return rows.mapInArrow(run, "doc_id bigint, source string, weight double, size bigint")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.col("text"))
+    return rows.mapInArrow(run, "doc_id bigint, source string, size bigint")
 
 
 def targets(totals: DataFrame, share: float = SHARE, max_epochs: int = MAX_EPOCHS,
@@ -76,20 +75,23 @@ def _key(seed: int) -> Column:
     return -F.log(uniform) / weight
 
 
-def mix(docs: DataFrame, quality: Column | None = None, share: float = SHARE, max_epochs: int = MAX_EPOCHS,
+def mix(docs: DataFrame, quality: DataFrame | None = None, share: float = SHARE, max_epochs: int = MAX_EPOCHS,
         weights: tuple[int, ...] = SOURCE_WEIGHTS, seed: int = SEED) -> DataFrame:
     """``(doc_id, size, source_size, target, taken)`` of every row of ``documents``.
 
     ``taken`` counts the words that the mix takes from a document, repeats
     included. The document in which a source's budget runs out gives its first
-    words only, so a source gives its target up to a word. ``quality`` is a
-    positive weight for each row; null counts as 1, and 0 or less comes last.
+    words only, so a source gives its target up to a word. ``quality`` has
+    ``(doc_id, weight)``, an id once at most; without a weight a document counts
+    as 1, and with 0 or less it comes last.
     Documents without words give nothing. Rows that repeat an id are taken alike
     as separate rows. An empty table gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
-    quality = F.coalesce(quality, F.lit(1.0)) if quality is not None else F.lit(1.0)
-    keyed = sizes(docs, quality).withColumn("key", _key(seed))
+    sized = sizes(docs)  # texts are counted where they are read; only sizes meet the weights
+    weighed = sized.withColumn("weight", F.lit(1.0)) if quality is None else sized.join(
+        quality.select(F.col("doc_id").cast("bigint"), F.col("weight").cast("double")), "doc_id", "left").fillna(1.0, ["weight"])
+    keyed = weighed.withColumn("key", _key(seed))
     # 1 - exp(-key) spreads the keys of weight 1 evenly over the buckets.
     keyed = keyed.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * KEY_BUCKETS).cast("int")).checkpoint()
     buckets = keyed.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")).checkpoint()
@@ -117,7 +119,7 @@ def mix(docs: DataFrame, quality: Column | None = None, share: float = SHARE, ma
         "doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + F.col("part")).cast("bigint").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, quality: Column | None = None, **settings) -> DataFrame:
+def mixed_documents(docs: DataFrame, quality: DataFrame | None = None, **settings) -> DataFrame:
     """The mix itself: each document once for every pass that takes it, all columns kept.
 
     A document that a budget cuts comes last with its first words only, one

@@ -53,17 +53,14 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_reputation.judge(table(spark, data_dir, "pages"), outcomes, URL_RULES)
 
 
-def with_quality_weight(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``quality_weight``: 2 for documents labelled good, 0.5 for bad ones, 1 for all others."""
-    weight = F.when(is_good(), 2.0).when(~is_good(), 0.5).otherwise(1.0)
-    known = labels.groupBy("doc_id").agg(F.min(weight).alias("weight"))
-    return docs.join(known, docs["doc_id"] == known["doc_id"], "left").select(
-        docs["*"], F.coalesce(known["weight"], F.lit(1.0)).alias("quality_weight"))
+def quality_weights(labels: DataFrame) -> DataFrame:
+    """``(doc_id, weight)``: 2 for documents labelled good, 0.5 for bad ones."""
+    weight = F.when(is_good(), 2.0).when(~is_good(), 0.5)
+    return labels.groupBy("doc_id").agg(F.min(weight).alias("weight"))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = with_quality_weight(table(spark, data_dir, "documents").select("doc_id", "source", "text"), table(spark, data_dir, "labels"))
-    return mixing.mix(docs, F.col("quality_weight"))
+    return mixing.mix(table(spark, data_dir, "documents"), quality_weights(table(spark, data_dir, "labels")))
 
 
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

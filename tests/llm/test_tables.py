@@ -47,7 +47,7 @@ def test_sources_reach_their_targets(frame):
 def test_better_documents_come_first(frame):
     docs = frame([(i, "a b c d", "s" if i < 2000 else "t", 5.0 if i % 2 else 0.2) for i in range(4000)],
                  "doc_id long, text string, source string, q double")
-    once = mixing.mix(docs, F.col("q"), share=0.4, weights=(1,)).where("taken > 0").groupBy((F.col("doc_id") % 2).alias("odd")).count()
+    once = mixing.mix(docs, docs.select("doc_id", F.col("q").alias("weight")), share=0.4, weights=(1,)).where("taken > 0").groupBy((F.col("doc_id") % 2).alias("odd")).count()
     counts = {r[0]: r[1] for r in once.collect()}
     assert counts[1] > 5 * counts.get(0, 0)
 
