@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from retailflow.functions import parsing
 from retailflow.operators import profiling, sketches
-from retailflow.plans import (basket, customers, facts, fulfilment, identity, measures,
-                              quality, rebuild, summary)
+from retailflow.plans import (basket, customers, facts, fulfilment, identity, lifecycle, measures,
+                              quality, rebuild, star, summary)
 from retailflow.plans.layers import Layers
-from retailflow.session import scratch_root
-from retailflow.sources.bronze import ORDER_ITEMS_BRONZE, ORDER_RETURNS_BRONZE, \
-    ORDER_SHIPMENTS_BRONZE
-from retailflow.sources.feeds import read_feed
+from retailflow.session import ensure_utc, scratch_root
+from retailflow.sources.bronze import BRONZE_SPECS
+from retailflow.sources.feeds import feed_path, read_feed
 from retailflow.sources.store import TableStore, month_partition
 from retailflow.streaming import live
+from retailflow.streaming.incremental import FLOWS, FactChain
 
 
 def _layers(spark: SparkSession, data_dir: str) -> Layers:
@@ -64,29 +64,39 @@ def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bronze_dimension(spark, data_dir, "products")
 
 
+def _chain(spark: SparkSession, data_dir: str, feed: str, keep: str = "first") -> FactChain:
+    """A fact chain that has taken the feed's landed files into bronze, each once."""
+    ensure_utc(spark)
+    chain = FactChain(spark, scratch_root(spark, "facts"), keep)
+    chain.ingest(feed, feed_path(data_dir, feed))
+    return chain
+
+
+def _bronze_fact(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    chain = _chain(spark, data_dir, feed)
+    return spark.read.parquet(chain.bronze_dir(feed)).select(*BRONZE_SPECS[feed].output_columns())
+
+
 def bronze_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).bronze_order_items.select(
-        *ORDER_ITEMS_BRONZE.output_columns())
+    return _bronze_fact(spark, data_dir, "order_items")
 
 
 def bronze_order_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).bronze_order_returns.select(
-        *ORDER_RETURNS_BRONZE.output_columns())
+    return _bronze_fact(spark, data_dir, "order_returns")
 
 
 def bronze_order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).bronze_order_shipments.select(
-        *ORDER_SHIPMENTS_BRONZE.output_columns())
+    return _bronze_fact(spark, data_dir, "order_shipments")
 
 
 # Silver ------------------------------------------------------------------------
 
-def _upserted(spark: SparkSession, name: str, rows: DataFrame, keys: list[str], date_col: str,
-              columns: list[str]) -> DataFrame:
-    """Upsert one batch into a keyed silver table (change log first) and read the table."""
-    store = TableStore(spark, scratch_root(spark, "silver"))
-    store.upsert(name, rows, keys, 0, month_partition(date_col))
-    return store.read(name).select(*columns)
+def _silver_fact(spark: SparkSession, data_dir: str, feed: str, columns: list[str],
+                 keep: str = "first") -> DataFrame:
+    """Upsert the new bronze rows into the keyed silver table (change log first) and read it."""
+    chain = _chain(spark, data_dir, feed, keep)
+    chain.refine(feed)
+    return chain.store.read(FLOWS[feed].silver).select(*columns)
 
 
 def silver_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,23 +120,19 @@ def silver_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _upserted(spark, "slv_order_items", _layers(spark, data_dir).silver_order_items("first"),
-                     facts.ORDER_ITEM_KEYS, "dt", facts.SILVER_ORDER_ITEMS_COLUMNS)
+    return _silver_fact(spark, data_dir, "order_items", facts.SILVER_ORDER_ITEMS_COLUMNS)
 
 
 def silver_order_items_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _upserted(spark, "slv_order_items", _layers(spark, data_dir).silver_order_items("last"),
-                     facts.ORDER_ITEM_KEYS, "dt", facts.SILVER_ORDER_ITEMS_COLUMNS)
+    return _silver_fact(spark, data_dir, "order_items", facts.SILVER_ORDER_ITEMS_COLUMNS, "last")
 
 
 def silver_order_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _upserted(spark, "slv_order_returns", _layers(spark, data_dir).silver_order_returns,
-                     facts.RETURN_KEYS, "order_dt", facts.SILVER_RETURNS_COLUMNS)
+    return _silver_fact(spark, data_dir, "order_returns", facts.SILVER_RETURNS_COLUMNS)
 
 
 def silver_order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _upserted(spark, "slv_order_shipments", _layers(spark, data_dir).silver_order_shipments,
-                     facts.SHIPMENT_KEYS, "order_dt", facts.SILVER_SHIPMENTS_COLUMNS)
+    return _silver_fact(spark, data_dir, "order_shipments", facts.SILVER_SHIPMENTS_COLUMNS)
 
 
 # Gold --------------------------------------------------------------------------
@@ -143,16 +149,24 @@ def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, "gld_dim_date", _layers(spark, data_dir).dim_date)
 
 
+def _gold_fact(spark: SparkSession, data_dir: str, feed: str, columns: list[str]) -> DataFrame:
+    """Upsert the changes of silver into the gold fact and read it."""
+    chain = _chain(spark, data_dir, feed)
+    chain.refine(feed)
+    chain.propagate(feed)
+    return chain.store.read(FLOWS[feed].gold).select(*columns)
+
+
 def gold_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).order_items
+    return _gold_fact(spark, data_dir, "order_items", facts.GOLD_ORDER_ITEMS_COLUMNS)
 
 
 def gold_fact_order_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).order_returns
+    return _gold_fact(spark, data_dir, "order_returns", facts.GOLD_RETURNS_COLUMNS)
 
 
 def gold_fact_order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).order_shipments
+    return _gold_fact(spark, data_dir, "order_shipments", facts.GOLD_SHIPMENTS_COLUMNS)
 
 
 def daily_orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,6 +322,29 @@ def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                                        layers.dim_customers)
 
 
+def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return lifecycle.order_lifecycle(layers.order_items, layers.order_shipments, layers.order_returns)
+
+
+# Dashboard ---------------------------------------------------------------------
+
+def _stored_gold(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    return star.store_gold(_layers(spark, data_dir), TableStore(spark, scratch_root(spark, "gold")), names)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the gold tables once, then fill every dashboard tile from them."""
+    return star.dashboard_tiles(_stored_gold(
+        spark, data_dir, ["gold_fact_order_items", "gold_dim_customers", "gold_dim_products"]))
+
+
+def check_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether dimension keys are unique and the facts' keys are found in them."""
+    names = dict.fromkeys(name for fact, dimension, _ in star.RELATIONSHIPS for name in (fact, dimension))
+    return star.check_star_schema(_stored_gold(spark, data_dir, list(names)))
+
+
 # Customers ---------------------------------------------------------------------
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,6 +487,16 @@ def order_items_change_feed(spark: SparkSession, data_dir: str,
         *cols, "_change_type", F.col("_batch_id").cast("bigint"))
 
 
+def backfill_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary after the survivor rule of order lines changed from first to latest arrival.
+
+    Landed files are taken once; both builds read the stored bronze rows.
+    """
+    chain = _chain(spark, data_dir, "order_items")
+    chain.rederive_order_items("first")
+    return chain.rederive_order_items("last").select(*summary.SUMMARY_COLUMNS)
+
+
 def _summary_before_and_after(spark: SparkSession, data_dir: str, split: str):
     early = Layers(spark, data_dir, fact_filter=F.col("file_time") < F.lit(split).cast("timestamp"))
     before = summary.daily_totals(early.order_items)

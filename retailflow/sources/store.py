@@ -97,6 +97,12 @@ class TableStore:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/_batch={batch_id}")
 
     # Upserts ------------------------------------------------------------------
+    def replace(self, name: str, rows: DataFrame, partition: Column) -> DataFrame:
+        """Replace a keyed table whole, laid out as later upserts need it."""
+        (rows.withColumn(PART, partition).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(PART).parquet(self.path(name)))
+        return self.read(name)
+
     def changes_path(self, name: str, batch_id: int) -> str:
         return f"{self.path(name)}__changes/_batch_id={batch_id}"
 
