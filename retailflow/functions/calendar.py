@@ -37,10 +37,6 @@ def days_between(end, start) -> Column:
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))
 
 
-def days_before(c, n: int) -> Column:
-    return F.date_sub(_col(c), n)
-
-
 def month_label(c) -> Column:
     """``yyyy-MM`` of a date."""
     return F.date_format(_col(c), "yyyy-MM")

@@ -498,9 +498,13 @@ def backfill_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary_before_and_after(spark: SparkSession, data_dir: str, split: str):
-    early = Layers(spark, data_dir, fact_filter=F.col("file_time") < F.lit(split).cast("timestamp"))
-    before = summary.daily_totals(early.order_items)
-    everything = _layers(spark, data_dir).order_items
+    """Silver is built once: the first arrival of a line that landed before ``split`` stays it after."""
+    store = TableStore(spark, scratch_root(spark, "summary-refresh"))
+    silver = store.write_snapshot("slv_order_items", facts.silver_order_items(
+        _layers(spark, data_dir).bronze_order_items, keep_arrival=True))
+    before = summary.daily_totals(facts.gold_fact_order_items(
+        silver.where(F.col("arrival") < F.lit(split).cast("timestamp"))))
+    everything = facts.gold_fact_order_items(silver)
     return summary.refresh_daily_summary(before, everything), everything
 
 
@@ -527,5 +531,6 @@ def full_refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_units_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly units with the 48-hour lateness rule, each landing time one batch."""
-    return live.hourly_units_replay(read_feed(spark, data_dir, "order_items"))
+    """Hourly units with the 48-hour lateness rule, streamed from the landed files in landing order."""
+    root = scratch_root(spark, "hourly-units")
+    return live.accepted_hours(live.run_hourly_units(spark, feed_path(data_dir, "order_items"), root))

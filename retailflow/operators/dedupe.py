@@ -1,7 +1,7 @@
 """Keyed deduplication with a deterministic survivor.
 
-The survivor of each key is chosen by an aggregate, ``min_by(row, rank)``,
-not by a window. An aggregate combines rows map-side before the shuffle, so
+The survivor of each key is chosen by an aggregate, the smallest rank, not by
+a window. An aggregate combines rows map-side before the shuffle, so
 a key holding a third of all rows (often the null key of a dirty feed)
 reaches the reducer as one row per input partition instead of being sorted
 in a single task. The rank is a struct whose natural ascending order encodes
@@ -88,33 +88,24 @@ def keep_one(
 ) -> DataFrame:
     """One row per key (null keys group together): the first row in ``order``.
 
-    Every column is appended to the order as a final ascending tie-break, so
-    the survivor is the same on every run whatever the input partitioning.
+    Columns outside the order follow it as final ascending tie-breaks, so the
+    survivor is the same on every run whatever the input partitioning. The
+    row is read back from its rank: only descending terms are carried twice.
     """
-    cols = df.columns
-    full_order = list(order) + [asc(c) for c in cols]
-    ranked = df.select(*[F.col(c) for c in keys], F.struct(*cols).alias("_row"),
-                       rank_key(df, full_order).alias("_rank"))
-    picked = ranked.groupBy(*keys).agg(F.min_by("_row", "_rank").alias("_row"))
-    return picked.select("_row.*")
+    named = {term.column for term in order if isinstance(term.column, str)}
+    terms = [*order, *[asc(c) for c in df.columns if c not in named and c not in keys]]
+    in_rank = {term.column: f"v{i}" for i, term in enumerate(terms)
+               if isinstance(term.column, str) and not term.descending}
+    beside = [c for c in df.columns if c not in keys and c not in in_rank]
+    best = df.groupBy(*keys).agg(
+        F.min(F.struct(rank_key(df, terms).alias("rank"), *beside)).alias("_best"))
+    return best.select(*[
+        F.col(c) if c in keys
+        else F.col(f"_best.rank.{in_rank[c]}").alias(c) if c in in_rank
+        else F.col(f"_best.{c}").alias(c)
+        for c in df.columns])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | By]) -> DataFrame:
     """Smallest row per key by ``order`` ascending, nulls first."""
     return keep_one(df, keys, [o if isinstance(o, By) else asc(o) for o in order])
-
-
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | By]) -> DataFrame:
-    """Largest row per key by ``order`` descending, nulls last."""
-    return keep_one(df, keys, [o if isinstance(o, By) else desc(o) for o in order])
-
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys (all parts non-null) occurring more than once, with their counts."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return (
-        df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )

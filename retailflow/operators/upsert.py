@@ -51,23 +51,6 @@ def apply_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return untouched.unionByName(batch, allowMissingColumns=True)
 
 
-def capture_changes(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], batch_id: int
-) -> DataFrame:
-    """Row changes an upsert makes: inserts, and pre- and post-images of updates.
-
-    A matched key yields both images even when the values are equal.
-    """
-    tk = _keys_of(target, keys)
-    cond = null_safe_match(batch, tk, keys, [f"_k_{k}" for k in keys])
-    inserts = batch.join(tk, cond, "left_anti").withColumn(CHANGE_TYPE, F.lit(INSERT))
-    post = batch.join(tk, cond, "left_semi").withColumn(CHANGE_TYPE, F.lit(POSTIMAGE))
-    matched, _ = match_keys(target, batch, keys)
-    pre = matched.select(*batch.columns).withColumn(CHANGE_TYPE, F.lit(PREIMAGE))
-    return (inserts.unionByName(pre).unionByName(post)
-            .withColumn("_batch_id", F.lit(batch_id).cast("bigint")))
-
-
 def current_changes(changes: DataFrame) -> DataFrame:
     """Rows that describe a key's new state: inserts and post-images."""
     return changes.where(F.col(CHANGE_TYPE).isin(*CURRENT_CHANGE_TYPES))

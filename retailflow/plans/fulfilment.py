@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions import amounts as a
 from retailflow.functions import calendar as cal
-from retailflow.plans.measures import NOT_AVAILABLE, customer_region, product_attribute
+from retailflow.plans.measures import NOT_AVAILABLE, customer_region, product_attribute, stored_lookup
 
 
 def _returned_orders(returns: DataFrame) -> DataFrame:
@@ -37,10 +37,9 @@ def return_rate_by_carrier(shipments: DataFrame, returns: DataFrame) -> DataFram
 
 def return_rate_by_brand(items: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
     """Share of orders containing each brand that came back."""
-    pairs = (items.where(F.col("transaction_id").isNotNull())
-             .select("product_id", "transaction_id").distinct())
-    brands = product_attribute(products, "brand_name")
-    orders = (pairs.join(brands, "product_id", "left")
+    lines = items.where(F.col("transaction_id").isNotNull()).select("product_id", "transaction_id")
+    brands = stored_lookup(product_attribute(products, "brand_name"))
+    orders = (lines.join(brands, "product_id", "left")
               .select(F.coalesce("brand_name", F.lit(NOT_AVAILABLE)).alias("brand_name"),
                       "transaction_id").distinct())
     return _return_rate(orders, returns, "brand_name")

@@ -8,6 +8,7 @@ query that uses it, so unused columns are never read.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,20 +23,13 @@ from retailflow.sources.feeds import read_feed
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, data_dir: str, run_time: Column | None = None,
-                 fact_filter: Column | None = None):
-        """``fact_filter`` restricts the landed fact rows (for example to files
-        that had arrived by some time) before any layer is built."""
+    def __init__(self, spark: SparkSession, data_dir: str, run_time: Column | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.run_time = run_time if run_time is not None else F.current_timestamp()
-        self.fact_filter = fact_filter
+        self.run_time = run_time if run_time is not None else F.lit(dt.datetime.now(dt.timezone.utc))
 
     def raw(self, name: str) -> DataFrame:
-        df = read_feed(self.spark, self.data_dir, name)
-        if self.fact_filter is not None and "file_time" in df.columns:
-            df = df.where(self.fact_filter)
-        return df
+        return read_feed(self.spark, self.data_dir, name)
 
     # Bronze -------------------------------------------------------------------
     def bronze_dimension(self, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from retailflow.functions import amounts as a
 from retailflow.functions import calendar as cal
 from retailflow.operators.ranking import top_k
+from retailflow.session import checkpoint_dir
 
 NOT_AVAILABLE = "Not Available"
 
@@ -35,6 +36,16 @@ def customer_region(customers: DataFrame) -> DataFrame:
         F.min("region").alias("region"))
 
 
+def stored_lookup(lookup: DataFrame) -> DataFrame:
+    """A lookup of one row per key, written once before lines are joined to it.
+
+    Spark splits the partition of a hot key only when the other side of the
+    join isn't itself grouped on that key within the same stage.
+    """
+    checkpoint_dir(lookup.sparkSession)
+    return lookup.checkpoint()
+
+
 def total_sales_by_currency(items: DataFrame) -> DataFrame:
     return items.groupBy(_currency()).agg(
         a.money_sum("net_amount").alias("total_sales"),
@@ -264,7 +275,7 @@ def sales_by_region_and_channel(items: DataFrame, customers: DataFrame) -> DataF
     """Net sales and orders per customer region, channel and currency."""
     per_order = items.groupBy("customer_id", "channel", _currency(), "transaction_id").agg(
         F.sum("net_amount").alias("sales"))
-    joined = per_order.join(customer_region(customers), "customer_id", "left")
+    joined = per_order.join(stored_lookup(customer_region(customers)), "customer_id", "left")
     return joined.groupBy("region", "channel", "currency").agg(
         F.sum("sales").cast(a.TOTAL).alias("sales"),
         F.count_distinct("transaction_id").alias("orders"),
@@ -276,8 +287,8 @@ def sales_star(items: DataFrame, dates: DataFrame, customers: DataFrame,
     """One row per fact line with date, customer and product attributes.
 
     Each dimension is first reduced to one row per key (the smallest
-    attribute tuple), so a line is never multiplied; AQE splits the hot
-    product's partition when the product side is too big to broadcast.
+    attribute tuple) and stored, so a line is never multiplied and AQE splits
+    the hot product's partition when the product side is too big to broadcast.
     """
     d = dates.where(F.col("date_id").isNotNull()).groupBy("date_id").agg(
         F.min(F.struct("month_name", "day_name", "is_weekend")).alias("_d"))
@@ -285,8 +296,9 @@ def sales_star(items: DataFrame, dates: DataFrame, customers: DataFrame,
         F.min(F.struct("country", "region")).alias("_c"))
     p = products.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.min(F.struct("brand_name", "category_name")).alias("_p"))
-    joined = (items.join(d, "date_id", "left").join(c, "customer_id", "left")
-              .join(p, "product_id", "left"))
+    joined = (items.join(stored_lookup(d), "date_id", "left")
+              .join(stored_lookup(c), "customer_id", "left")
+              .join(stored_lookup(p), "product_id", "left"))
     return joined.select(
         "transaction_id", "seq_no", "date_id", "unit_price_currency", "quantity", "net_amount",
         F.col("_d.month_name").alias("month_name"), F.col("_d.day_name").alias("day_name"),
@@ -304,8 +316,8 @@ def orphan_order_lines(items: DataFrame, products: DataFrame, customers: DataFra
     known_customers = (customers.where(F.col("customer_id").isNotNull()).select("customer_id")
                        .distinct().withColumn("_has_customer", F.lit(True)))
     joined = (items.select("transaction_id", "seq_no", "product_id", "customer_id")
-              .join(known_products, "product_id", "left")
-              .join(known_customers, "customer_id", "left"))
+              .join(stored_lookup(known_products), "product_id", "left")
+              .join(stored_lookup(known_customers), "customer_id", "left"))
     no_product = F.col("_has_product").isNull()
     no_customer = F.col("_has_customer").isNull()
     missing = (F.when(no_product & no_customer, F.lit("both"))

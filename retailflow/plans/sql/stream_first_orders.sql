@@ -10,8 +10,6 @@ first_ts AS (SELECT customer_id, min(ts) AS ts FROM v GROUP BY customer_id),
 pick AS (SELECT v.customer_id, min(v.order_id) AS order_id, f.ts
          FROM v JOIN first_ts f ON v.customer_id = f.customer_id AND v.ts = f.ts
          GROUP BY v.customer_id, f.ts),
-landed AS (SELECT customer_id, order_id, min(file_time) AS first_landed_at FROM v
-           GROUP BY customer_id, order_id)
+landed AS (SELECT order_id, min(file_time) AS first_landed_at FROM v GROUP BY order_id)
 SELECT p.customer_id, p.order_id AS first_order_id, p.ts AS first_order_ts, l.first_landed_at
-FROM pick p JOIN landed l ON l.customer_id = p.customer_id
-  AND l.order_id IS NOT DISTINCT FROM p.order_id
+FROM pick p JOIN landed l ON l.order_id IS NOT DISTINCT FROM p.order_id

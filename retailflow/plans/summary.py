@@ -91,9 +91,3 @@ def stale_groups(refreshed: DataFrame, full: DataFrame) -> DataFrame:
 def newest_first(summary_rows: DataFrame) -> DataFrame:
     """The summary ordered for reading: latest dates first."""
     return summary_rows.orderBy(F.desc_nulls_last("date_id"), F.asc_nulls_first("currency"))
-
-
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows; order the input first when the choice must be stable."""
-    return df.limit(n)
-

@@ -71,20 +71,6 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A feed stored as one large Parquet row group scans in a single task, so
-    its parsing and map-side aggregation would run on one core. Many-file
-    inputs already scan in parallel and are returned unchanged, adding no
-    shuffle. Only fact feeds, which carry the volume, are spread.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of one raw feed; ``file_time`` is typed as a UTC timestamp.
 
@@ -94,8 +80,6 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)
     feed = FEEDS[name]
     df = spark.read.parquet(feed_path(data_dir, name))
-    if feed.is_fact:
-        df = spread(spark, df)
     present = set(df.columns)
     cols = [
         F.col(c) if c in present else F.lit(None).cast("string").alias(c)

@@ -6,15 +6,16 @@ its own folder), and keyed tables are maintained by upserts.
 
 An upsert first writes the batch's change set (inserts and pre- and
 post-images, tagged with the batch id) and only then rewrites the target
-partitions the batch touches. A replay of the same batch id finds its
+partitions the batch touches. To find matches it reads the key columns of
+the whole table, and whole rows only of partitions that hold one. A replay of the same batch id finds its
 change set complete and reapplies it, so a failure between the two writes
 neither loses nor doubles changes. Tables are partitioned by a column the
-caller derives (order month for facts), and untouched partitions are
-never read or written.
+caller derives (order month for facts); other partitions are never rewritten.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 
 from retailflow.operators import upsert as u
 from retailflow.operators.dedupe import By, keep_one
+from retailflow.session import checkpoint_dir
 
 PART = "_part"
 NULL_PART = "__null__"
@@ -74,6 +76,10 @@ class TableStore:
     def read_raw(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_months(self, name: str, first_day: dt.date) -> DataFrame:
+        """Rows of the month partitions from ``first_day``'s month on (see ``month_partition``)."""
+        return self.read_raw(name).where(F.col(PART) >= f"m{first_day:%Y-%m}").drop(PART)
+
     # Snapshots ----------------------------------------------------------------
     def write_snapshot(self, name: str, df: DataFrame) -> DataFrame:
         """Replace all rows; columns of earlier snapshots stay, null in new rows."""
@@ -138,8 +144,11 @@ class TableStore:
                 if keep_existing:
                     tk = target.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
                     cond = u.null_safe_match(staged, tk, keys, [f"_k_{k}" for k in keys])
-                    staged = staged.join(tk, cond, "left_anti")
-                changes = self._changes(target, staged, keys, batch_id, survivor)
+                    changes = staged.join(tk, cond, "left_anti").withColumn(
+                        u.CHANGE_TYPE, F.lit(u.INSERT))
+                else:
+                    checkpoint_dir(self.spark)
+                    changes = self._changes(target, staged.checkpoint(), keys, survivor)
             else:
                 changes = (staged.withColumn(u.CHANGE_TYPE, F.lit(u.INSERT)))
             changes.write.mode("overwrite").parquet(changes_dir)
@@ -148,8 +157,13 @@ class TableStore:
         self._apply(name, changes, keys, batch_id, target_exists)
         return changes.drop(PART)
 
-    def _changes(self, target, staged, keys, batch_id, survivor):
+    def _changes(self, target, staged, keys, survivor):
         bk = staged.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+        # Only keys are read of the whole table; whole rows come from the partitions with a match.
+        stored_keys = target.select(PART, *keys)
+        held = stored_keys.join(bk, u.null_safe_match(stored_keys, bk, keys, [f"_k_{k}" for k in keys]),
+                                "left_semi").select(PART).distinct().collect()
+        target = target.where(F.col(PART).isin([r[0] for r in held]))
         cond = u.null_safe_match(target, bk, keys, [f"_k_{k}" for k in keys])
         matched = target.join(bk, cond, "left_semi")
         if survivor is not None:

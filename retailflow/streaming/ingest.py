@@ -63,8 +63,3 @@ def ingest_landed_files(spark: SparkSession, landing_dir: str, bronze_dir: str,
              .start(bronze_dir))
     query.awaitTermination()
     return len(query.recentProgress)
-
-
-def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """The bronze table as written by the file sink (only committed files)."""
-    return spark.read.parquet(bronze_dir)

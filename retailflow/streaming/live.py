@@ -4,11 +4,9 @@
   micro-batch deduplicates first-wins against silver, prices the new lines
   and appends its per-group totals to a delta table keyed by batch id, so
   a replayed batch rewrites its own delta and nothing is counted twice.
-* ``run_first_orders`` tracks each customer's earliest order with Spark's
-  stateful streaming aggregation (state: one row per customer).
-* ``run_hourly_units`` aggregates hourly units under a 48-hour event-time
-  watermark, so state for old hours is dropped; Spark's progress reports
-  count the late rows it drops.
+* ``run_first_orders`` tracks each customer's earliest order.
+* ``run_hourly_units`` keeps hourly units and drops lines that come more than
+  48 hours behind, which it counts.
 * ``hourly_units_replay`` computes the same lateness rule over a stored
   table, treating each landing time as one micro-batch, for backfills and
   audits.
@@ -16,6 +14,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,13 +27,13 @@ from retailflow.sources.store import TableStore, month_partition
 from retailflow.streaming.ingest import DEFAULT_MAX_FILES, read_landing_stream
 
 LATENESS_LIMIT_HOURS = 48
+log = logging.getLogger(__name__)
 
 
-def _drain(stream_writer, checkpoint: str) -> list:
+def _drain(stream_writer, checkpoint: str) -> None:
     query = (stream_writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return query.recentProgress
 
 
 # Daily sales -------------------------------------------------------------------
@@ -65,100 +65,116 @@ def run_daily_sales(spark: SparkSession, landing_dir: str, root: str,
 
 # First orders ------------------------------------------------------------------
 
-def first_orders(lines: DataFrame) -> DataFrame:
-    """Earliest order per customer: time, smallest id at that time, its first landing."""
-    valid = lines.select("customer_id", "order_id", p.as_timestamp("order_ts").alias("ts"),
-                         "file_time").where(F.col("customer_id").isNotNull()
-                                            & F.col("ts").isNotNull())
+def order_sightings(lines: DataFrame) -> DataFrame:
+    """The first landing of each customer's order and order time.
+
+    Lines without a customer or a readable order time are ignored.
+    """
+    timed = lines.select("customer_id", "order_id", p.as_timestamp("order_ts").alias("order_ts"), "file_time")
+    return timed.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull()).groupBy(
+        "customer_id", "order_id", "order_ts").agg(F.min("file_time").alias("landed_at"))
+
+
+def first_orders(sightings: DataFrame) -> DataFrame:
+    """Earliest order per customer: time, smallest id at that time, and when that id first landed.
+
+    An id counts as landed with its first line, whoever the line names as customer.
+    """
     # A null order id sorts after every id: the smallest id is a real one when there is one.
-    best = valid.groupBy("customer_id").agg(
-        F.min(F.struct("ts", F.col("order_id").isNull().alias("_no_id"), "order_id",
-                       "file_time")).alias("_first"))
-    return best.select("customer_id", F.col("_first.order_id").alias("first_order_id"),
-                       F.col("_first.ts").alias("first_order_ts"),
-                       F.col("_first.file_time").alias("first_landed_at"))
+    best = sightings.groupBy("customer_id").agg(
+        F.min(F.struct("order_ts", F.col("order_id").isNull().alias("no_id"), "order_id")).alias("_first"))
+    best = best.select("customer_id", F.col("_first.order_id").alias("first_order_id"),
+                       F.col("_first.order_ts").alias("first_order_ts"))
+    landed = sightings.groupBy("order_id").agg(F.min("landed_at").alias("first_landed_at"))
+    return best.join(landed, F.col("first_order_id").eqNullSafe(F.col("order_id"))).drop("order_id")
 
 
 def run_first_orders(spark: SparkSession, landing_dir: str, root: str,
                      max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
-    """Stateful stream of first orders; changed customers are upserted each batch."""
+    """Process newly landed order-line files; returns each customer's first order so far.
+
+    Each batch appends its sightings, so an earlier order that arrives late
+    takes over without a rewrite of stored rows.
+    """
     store = TableStore(spark, f"{root.rstrip('/')}/tables")
-    stream = read_landing_stream(spark, landing_dir, "order_items", max_files)
-    bucket = F.concat(F.lit("b"), F.pmod(F.xxhash64("customer_id"), F.lit(16)).cast("string"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.upsert("first_orders", batch, ["customer_id"], batch_id, bucket)
+        store.append("order_sightings", order_sightings(batch), batch_id)
 
-    _drain(first_orders(stream).writeStream.outputMode("update").foreachBatch(apply),
-           f"{root.rstrip('/')}/checkpoints/first_orders")
-    return store.read("first_orders")
+    stream = read_landing_stream(spark, landing_dir, "order_items", max_files)
+    _drain(stream.writeStream.foreachBatch(apply), f"{root.rstrip('/')}/checkpoints/first_orders")
+    return first_orders(store.read("order_sightings"))
 
 
 # Hourly units under a lateness limit --------------------------------------------
 
-def _hourly(accepted: DataFrame) -> DataFrame:
-    return accepted.groupBy(
-        F.date_trunc("hour", "ts").alias("window_start"),
-        F.col("unit_price_currency").alias("currency"),
-    ).agg(F.count(F.lit(1)).alias("lines"),
-          F.sum(p.parse_quantity("quantity")).cast("bigint").alias("units"))
+def _timed(lines: DataFrame) -> DataFrame:
+    return lines.select("file_time", "unit_price_currency", p.parse_quantity("quantity").alias("quantity"),
+                        p.as_timestamp("order_ts").alias("ts")).where(F.col("ts").isNotNull())
 
 
-def hourly_units_replay(lines: DataFrame, limit_hours: int = LATENESS_LIMIT_HOURS,
-                        with_dropped: bool = False):
-    """Hourly lines and units, dropping rows later than the limit, per landing batch.
+def _landing_times(timed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``(file_time, latest, before)``: the latest order time up to each landing time, and before it."""
+    own = timed.groupBy("file_time").agg(F.max("ts").alias("latest"))
+    if known is not None:
+        own = own.unionByName(known.select("file_time", "latest")).groupBy("file_time").agg(
+            F.max("latest").alias("latest"))
+    # One row per landing time, not per line.
+    so_far = Window.orderBy("file_time")
+    return own.select("file_time", F.max("latest").over(so_far.rowsBetween(Window.unboundedPreceding, 0)).alias("latest"),
+                      F.max("latest").over(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
 
-    Each distinct landing time is one batch. A row is dropped when its order
+
+def _hourly(timed: DataFrame, landing_times: DataFrame, limit_hours: int) -> DataFrame:
+    """Accepted lines, their units and the number of dropped lines per hour and currency."""
+    late = F.coalesce(F.col("ts") < F.col("before") - F.expr(f"INTERVAL {limit_hours} HOURS"), F.lit(False))
+    return timed.join(landing_times, "file_time").groupBy(
+        F.date_trunc("hour", "ts").alias("window_start"), F.col("unit_price_currency").alias("currency"),
+    ).agg(F.count_if(~late).alias("lines"),
+          F.sum(F.when(~late, F.col("quantity"))).cast("bigint").alias("units"),
+          F.count_if(late).alias("dropped"))
+
+
+def hourly_units_replay(lines: DataFrame, limit_hours: int = LATENESS_LIMIT_HOURS) -> DataFrame:
+    """``(window_start, currency, lines, units, dropped)`` over a stored table.
+
+    Each distinct landing time is one batch. A line is dropped when its order
     time is more than ``limit_hours`` before the latest order time of all
-    earlier batches. The running maximum is a window over one row per
-    landing time, not per line.
+    earlier batches. An hour of which every line was dropped has 0 lines.
     """
-    timed = lines.select("file_time", "unit_price_currency", "quantity",
-                         p.as_timestamp("order_ts").alias("ts")).where(F.col("ts").isNotNull())
-    per_batch = timed.groupBy("file_time").agg(F.max("ts").alias("_batch_max"))
-    earlier = Window.orderBy("file_time").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("file_time", (F.max("_batch_max").over(earlier)
-                                           - F.expr(f"INTERVAL {limit_hours} HOURS"))
-                             .alias("_limit"))
-    judged = timed.join(marks, "file_time")
-    keep = F.col("_limit").isNull() | (F.col("ts") >= F.col("_limit"))
-    result = _hourly(judged.where(keep))
-    if with_dropped:
-        return result, judged.where(~keep)
-    return result
+    timed = _timed(lines)
+    return _hourly(timed, _landing_times(timed), limit_hours)
 
 
 def run_hourly_units(spark: SparkSession, landing_dir: str, root: str,
                      limit_hours: int = LATENESS_LIMIT_HOURS,
-                     max_files: int = DEFAULT_MAX_FILES) -> tuple[DataFrame, int]:
-    """Watermarked streaming hourly units; returns the table and late rows dropped.
-
-    State is bounded: hours older than the watermark are finalised and
-    evicted, and rows for them are dropped (counted in the progress). Spark
-    judges late rows against the watermark of the previous micro-batch, so
-    a row is dropped one batch later than under :func:`hourly_units_replay`,
-    which applies the limit exactly per landing batch. The dropped count is
-    Spark's ``numRowsDroppedByWatermark``: rows the state operator discarded,
-    which need not equal the number of late input lines.
+                     max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
+    """Process newly landed files; returns the columns of :func:`hourly_units_replay` so far.
+
+    The rule is the same however files are split into micro-batches, as long
+    as they are taken in landing order: a batch needs only the last two
+    landing times of the one before, the state that is carried on. (Spark's
+    own watermark would judge late lines by the micro-batch before.)
     """
     store = TableStore(spark, f"{root.rstrip('/')}/tables")
-    stream = read_landing_stream(spark, landing_dir, "order_items", max_files)
-    timed = stream.select("unit_price_currency", "quantity",
-                          p.as_timestamp("order_ts").alias("ts")).where(F.col("ts").isNotNull())
-    windowed = (timed.withWatermark("ts", f"{limit_hours} hours")
-                .groupBy(F.window("ts", "1 hour"), F.col("unit_price_currency").alias("currency"))
-                .agg(F.count(F.lit(1)).alias("lines"),
-                     F.sum(p.parse_quantity("quantity")).cast("bigint").alias("units"))
-                .select(F.col("window.start").alias("window_start"), "currency", "lines", "units"))
-    bucket = F.concat(F.lit("m"), F.date_format("window_start", "yyyy-MM"))
+    times = store.path("landing_times")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.upsert("hourly_units", batch, ["window_start", "currency"], batch_id, bucket)
-
-    progress = _drain(windowed.writeStream.outputMode("update").foreachBatch(apply),
-                      f"{root.rstrip('/')}/checkpoints/hourly_units")
-    dropped = sum(
-        op.get("numRowsDroppedByWatermark", 0)
-        for pr in progress for op in pr.get("stateOperators", []))
-    table = store.read("hourly_units") if store.exists("hourly_units") else None
-    return table, dropped
+        timed, known = _timed(batch), None
+        if batch_id:
+            known = spark.read.parquet(f"{times}/_batch={batch_id - 1}").orderBy(F.desc("file_time")).limit(2)
+        store.append("landing_times", _landing_times(timed, known), batch_id)
+        store.append("hourly_units", _hourly(
+            timed, spark.read.parquet(f"{times}/_batch={batch_id}"), limit_hours), batch_id)
+
+    stream = read_landing_stream(spark, landing_dir, "order_items", max_files)
+    _drain(stream.writeStream.foreachBatch(apply), f"{root.rstrip('/')}/checkpoints/hourly_units")
+    return store.read("hourly_units").groupBy("window_start", "currency").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "units", "dropped")])
+
+
+def accepted_hours(hourly: DataFrame) -> DataFrame:
+    """The hours with accepted lines; the number of dropped lines goes to the log."""
+    dropped = hourly.agg(F.sum("dropped")).first()[0] or 0
+    log.info("%d lines came more than the limit behind and were dropped", dropped)
+    return hourly.where("lines > 0").drop("dropped")

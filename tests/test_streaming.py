@@ -106,38 +106,47 @@ def test_stream_daily_sales_counts_late_lines_once(spark):
                    (20230101, "USD"): (1, "1.00")}
 
 
-def test_hourly_units_replay_matches_rule(spark):
-    rows = [("2024-03-03 10:00:00", "1", DAY), ("2024-03-01 09:59:59", "2", DAY + dt.timedelta(hours=1)),
-            ("2024-03-01 10:00:00", "3", DAY + dt.timedelta(hours=1)),
-            ("2024-03-01 09:30:00", "4", DAY)]
-    df = spark.createDataFrame(
-        [("O", "1", "2024-03-01", ts, "C", "P", q, "USD", "1.00", "0%", "0.00", "web", None, None,
-          "/l", ft) for ts, q, ft in rows],
-        ", ".join(f"{c} string" for c in ORDER_ITEMS.columns) + ", source_file string, "
-        "file_time timestamp").withColumn("file_time", F.col("file_time"))
-    result, dropped = live.hourly_units_replay(df, with_dropped=True)
-    got = {(r.window_start.isoformat(), r.lines, r.units) for r in result.collect()}
-    assert got == {("2024-03-03T10:00:00", 1, 1), ("2024-03-01T10:00:00", 1, 3),
-                   ("2024-03-01T09:00:00", 1, 4)}
-    assert dropped.count() == 1
-
-
-def test_watermarked_hourly_units_drop_rows_far_behind(spark):
-    # Spark judges late rows against the watermark of the batch before, so the
-    # late row comes in the third landing file.
-    root = tempfile.mkdtemp(prefix="hourly-test-")
-    landing = os.path.join(root, "landing")
+def test_first_order_takes_over_when_it_arrives_late(spark):
+    root = tempfile.mkdtemp(prefix="first-orders-test-")
+    landing, state = os.path.join(root, "landing"), os.path.join(root, "state")
     _land(spark, landing, ORDER_ITEMS, "i1.parquet",
-          [_item("O1", "1", "2", "1.00", ts="2024-03-05 10:15:00")], DAY)
+          [_item("O5", "1", "1", "1.00", ts="2024-03-01 10:00:00"),
+           _item("O2", "1", "1", "1.00", ts="2024-03-01 12:00:00", customer="CUS-2")], DAY)
+    live.run_first_orders(spark, landing, state)
+    # O2 also names CUS-1 now, at an earlier time: the id had landed the day before.
     _land(spark, landing, ORDER_ITEMS, "i2.parquet",
-          [_item("O2", "1", "1", "1.00", ts="2024-03-05 11:00:00")], DAY + dt.timedelta(days=1))
-    _land(spark, landing, ORDER_ITEMS, "i3.parquet",
-          [_item("O3", "1", "3", "1.00", ts="2024-03-01 09:00:00"),
-           _item("O4", "1", "4", "1.00", ts="2024-03-04 12:30:00")], DAY + dt.timedelta(days=2))
-    table, dropped = live.run_hourly_units(spark, landing, os.path.join(root, "state"),
-                                           max_files=1)
-    got = {(r.window_start.isoformat(), r.lines, r.units) for r in table.collect()}
-    assert got == {("2024-03-05T10:00:00", 1, 2), ("2024-03-05T11:00:00", 1, 1),
-                   ("2024-03-04T12:00:00", 1, 4)}
-    # Spark's own count of rows its state operator discarded as late.
-    assert dropped >= 1
+          [_item("O2", "2", "1", "1.00", ts="2024-03-01 09:00:00"),
+           _item("O3", "1", "1", "1.00", ts="2024-03-01 09:00:00"),
+           _item("O1", "1", "1", "1.00", ts="no time")], DAY + dt.timedelta(days=1))
+    got = {r.customer_id: (r.first_order_id, r.first_order_ts, r.first_landed_at)
+           for r in live.run_first_orders(spark, landing, state).collect()}
+    assert got == {"CUS-1": ("O2", dt.datetime(2024, 3, 1, 9), DAY),
+                   "CUS-2": ("O2", dt.datetime(2024, 3, 1, 12), DAY)}
+
+
+def test_hourly_units_drop_late_lines_alike_in_any_batches(spark):
+    landed = [
+        [("2024-03-03 10:00:00", "1"), ("2024-03-01 09:30:00", "4")],
+        [("2024-03-01 09:59:59", "2"), ("2024-03-01 10:00:00", "3"), (None, "9")],
+        [("2024-03-02 08:00:00", "5")],
+        [("2024-03-01 09:00:00", "6"), ("2024-03-06 00:30:00", "7")],
+        [("2024-03-04 00:00:00", "8"), ("2024-03-04 00:30:00", "Two")],
+    ]
+    want = {("2024-03-03T10:00:00", 1, 1, 0), ("2024-03-01T09:00:00", 1, 4, 2), ("2024-03-01T10:00:00", 1, 3, 0),
+            ("2024-03-02T08:00:00", 1, 5, 0), ("2024-03-06T00:00:00", 1, 7, 0), ("2024-03-04T00:00:00", 1, 2, 1)}
+
+    def rows(hourly):
+        return {(r.window_start.isoformat(), r.lines, r.units, r.dropped) for r in hourly.collect()}
+
+    root = tempfile.mkdtemp(prefix="hourly-test-")
+    landing = os.path.join(root, "landing")
+    for k, lines in enumerate(landed):
+        _land(spark, landing, ORDER_ITEMS, f"i{k}.parquet",
+              [_item(f"O{k}", str(n), qty, "1.00", ts=ts) for n, (ts, qty) in enumerate(lines)],
+              DAY + dt.timedelta(hours=k))
+    for files in (1, 2, 100):
+        assert rows(live.run_hourly_units(spark, landing, os.path.join(root, f"state{files}"), max_files=files)) == want
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(landing).withColumn(
+        "file_time", F.col("file_time").cast("timestamp"))
+    assert rows(live.hourly_units_replay(stored)) == want
+    assert live.accepted_hours(live.hourly_units_replay(stored)).count() == 6
