@@ -5,7 +5,10 @@ against it: postings are kept in blocks of items with the highest weight that a
 term has in each block, so the sum of these block maxima bounds the score of all
 items in a block, and blocks below the threshold are skipped unread. Documents
 that pass are scored again passage by passage, and a passage that reaches the
-threshold must hold the item's question and its answer in running words.
+threshold must hold the item's question and its answer in running words. Signs
+at the edges of words don't count. One differing word breaks most shingles of a
+short part, so an item whose shingles as a whole are there is also found if
+either part stands there up to a few words.
 
 Weights are shares of an item's full score, so one threshold fits long and short
 items. A passage that holds 80% of an item's five-word shingles can miss only a
@@ -15,6 +18,7 @@ few of its words and stays well above the threshold.
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -32,18 +36,28 @@ MIN_SCORE = 0.5
 ITEMS_PER_INDEX = 20_000
 ITEMS_PER_BLOCK = 16
 K1, B = 1.2, 0.75
+SIGNS = string.punctuation.encode()
+# Quotation marks, dashes, ellipses and East Asian stops in UTF-8.
+OTHER_SIGNS = re.compile(rb"\xe2\x80[\x90-\xa7\xb0-\xbe]|\xc2[\xa1\xab\xb7\xbb\xbf]|\xe3\x80[\x81\x82\x88-\x91]|\xef\xbc[\x81\x8c\x9a\x9b\x9f]")
 LAST_SENTENCE = re.compile(r"(?<=[.?!\n])\s+(?=\S[^.?!\n]*[.?!]?\s*\Z)")
 
 SCHEMA = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 
 
+def plain_words(text: bytes) -> list[bytes]:
+    """Lower-case words without signs at their edges; a word of signs only stays."""
+    if not text.isascii():
+        text = OTHER_SIGNS.sub(b"'", text)
+    return [word.strip(SIGNS) or word for word in lower_words(text)]
+
+
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     """Words of an item up to its last sentence, and of that sentence.
 
     An item of one sentence is a question without an answer.
     """
     parts = LAST_SENTENCE.split(text.strip(), maxsplit=1)
-    return lower_words(parts[0].encode()), lower_words(parts[1].encode()) if len(parts) > 1 else []
+    return plain_words(parts[0].encode()), plain_words(parts[1].encode()) if len(parts) > 1 else []
 
 
 def overlap(part: list[bytes], passage: list[bytes]) -> float:
@@ -55,6 +69,29 @@ def overlap(part: list[bytes], passage: list[bytes]) -> float:
     return len(wanted & set(zip(*(passage[i:] for i in range(width))))) / len(wanted)
 
 
+def differing_words(part: list[bytes], passage: list[bytes]) -> int:
+    """The fewest words to replace, add or leave out until the part stands in the passage."""
+    codes = {word: k for k, word in enumerate(part)}
+    there = np.fromiter(map(codes.get, passage, repeat(-1)), dtype=np.int64, count=len(passage))
+    steps = np.arange(len(passage) + 1)
+    fewest = np.zeros(len(passage) + 1, dtype=np.int64)  # for the part so far, by where it ends
+    for k, word in enumerate(part, 1):
+        fewest = np.r_[k, np.minimum(fewest[:-1] + (there != codes[word]), fewest[1:] + 1)]
+        fewest = np.minimum.accumulate(fewest - steps) + steps
+    return int(fewest.min())
+
+
+def holds(passage: list[bytes], question: list[bytes], answer: list[bytes], min_overlap: float) -> bool:
+    """Whether both parts' shingles are there, or the whole item's and each part up to a few words.
+
+    A part may lack the share of words that shingles may lack, and one word however short it is.
+    """
+    if min(overlap(question, passage), overlap(answer, passage)) >= min_overlap:
+        return True
+    return overlap(question + answer, passage) >= min_overlap and all(
+        differing_words(part, passage) <= max(1, (1 - min_overlap) * len(part)) for part in (question, answer))
+
+
 class ItemIndex:
     """An inverted index of up to ``ITEMS_PER_INDEX`` items."""
 
@@ -115,18 +152,19 @@ class ItemIndex:
         pairs = np.unique(passage * len(terms) + np.tile(place, 2))
         scores = np.bincount(pairs // len(terms), self.item_weights[item][pairs % len(terms)])
         for p in np.flatnonzero(scores >= min_score - 1e-9):
-            yield float(scores[p]), int(p * step), int((p + 2) * step)
+            # Words added to an item may push its end out of its passage.
+            yield float(scores[p]), int(p * step), int((p + 2) * step + step // 4 + 1)
 
     def matches(self, text: bytes, min_score: float, min_overlap: float) -> Iterator[tuple[int, float, float, float]]:
         """``(item_id, score, question overlap, answer overlap)`` of the items that a text holds."""
-        words = lower_words(text)
+        words = plain_words(text)
         ids = np.fromiter(map(self.terms.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         seen = np.unique(ids)
         for item in self.retrieve(seen[seen >= 0], min_score):
             item_id, question, answer = self.parts[item]
-            found = [(score, overlap(question, words[a:b]), overlap(answer, words[a:b]))
-                     for score, a, b in self._passages(item, ids, min_score)]
-            found = [f for f in found if min(f[1:]) >= min_overlap]
+            passages = [(score, words[a:b]) for score, a, b in self._passages(item, ids, min_score)]
+            found = [(score, overlap(question, passage), overlap(answer, passage))
+                     for score, passage in passages if holds(passage, question, answer, min_overlap)]
             if found:
                 yield (item_id, *max(found))
 
@@ -145,8 +183,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float =
                       min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """One row for each document and the benchmark item that it holds.
 
-    Question and answer must both reach ``min_overlap``. Null and empty texts
-    match nothing, items shorter than a shingle are left out, repeated items
+    Question and answer must both reach ``min_overlap``, or the whole item must
+    and each of them lacks a few words at most. Null and empty texts match nothing, items shorter than a shingle are left out, repeated items
     count once and rows that repeat a document each get their rows.
     """
     indexes = _indexes(benchmark)

@@ -71,6 +71,16 @@ def test_benchmark_items_are_found_in_whole_texts(frame):
     assert contamination.without_benchmark(frame(docs, "doc_id long, text string"), items.limit(0)).count() == len(docs)
 
 
+def test_items_are_found_despite_signs_and_a_differing_word_in_a_short_answer(frame):
+    question = "In which of the old northern towns does the wide river Example meet the long and narrow river Sample at last?"
+    items = frame([(1, f"{question} In little Placeholder.")], "item_id long, text string")
+    docs = [(1, f"x {question} In little Placeholder.%%% y"), (2, f"x {question} In tiny Placeholder. y"),
+            (3, f"x \u201c{question}\u201d \u2013 in little Placeholder\u2026 y"), (4, f"x {question} Nobody here knows that. y"),
+            (5, "In little Placeholder. " * 9)]
+    found = contamination.benchmark_matches(frame(docs, "doc_id long, text string"), items).collect()
+    assert sorted(r.doc_id for r in found) == [1, 2, 3]
+
+
 def test_block_maxima_skip_no_item():
     rng = np.random.default_rng(1)
     words = [f"w{i}" for i in range(300)]
