@@ -5,11 +5,13 @@ random field then adds those that only the rest of the document gives away, such
 as a phone number whose country code is missing the second time.
 
 The field's nodes are the words that hold a digit or an ``@``. Neighbouring nodes
-share a chain potential. Each node also shares a skip potential with the next
-node that repeats it or resembles it (the same last seven digits, or the same
-name in an address), however far away that is; linking only the next one keeps
-the number of edges in proportion to the text. Nodes that a pattern covers keep
-their label, and loopy belief propagation carries it along the edges.
+share a chain potential. Nodes that repeat or resemble each other (the same last
+seven digits, or the same name in an address) share skip potentials, however far
+apart they are. Each is linked to one node that a pattern covers, or to the next
+one if none is covered, so the number of edges stays in proportion to the text and
+the label of a full field reaches every repeat directly, without fading on the way.
+Covered nodes keep their label, and loopy belief propagation carries it along the
+edges until the beliefs settle.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_ROWS = 5000
 MIN_PROBABILITY = 0.9
-BELIEF_STEPS = 12
+CERTAIN = 1e9  # for covered nodes; more than all their repeats together can say against it
+SETTLED = 1e-4
+MOST_STEPS = 500  # loops may swing for ever
 SHAPES = 512
 CHAIN, SAME, SIMILAR = 0, 1, 2
 
@@ -79,6 +83,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _links(nodes: list[int], labels: list[int]) -> Iterator[tuple[int, int]]:
+    """Edges among nodes that resemble each other: to the last labelled one, or the first if none came yet."""
+    last = next((node for node in nodes if labels[node]), None)
+    if last is None:
+        yield from zip(nodes, nodes[1:])
+        return
+    for node in nodes:
+        if node != last:
+            yield last, node
+        if labels[node]:
+            last = node
+
+
 @dataclass
 class Graph:
     """Nodes and edges of one or more documents; label 0 is no personal data."""
@@ -89,7 +106,7 @@ class Graph:
     edges: list = field(default_factory=list)  # (node, node, kind of edge)
 
     def add(self, document: int, text: str, known: list[tuple[int, int, int]]) -> None:
-        seen: dict[tuple, int] = {}
+        alike: dict[tuple, list[int]] = {}
         known = sorted(known, key=lambda s: s[1])
         first, end, before = 0, 0, -1
         cue = CUE.search(text)
@@ -108,11 +125,11 @@ class Graph:
             if before == node - 1 and node and text[end:start].isspace():
                 self.edges.append((before, node, CHAIN))
             for key in _keys(word):
-                if key in seen:
-                    self.edges.append((seen[key], node, key[0]))
-                seen[key] = node
+                alike.setdefault(key, []).append(node)
             before, end = node, stop
             cue = CUE.search(text, stop)
+        for key, nodes in alike.items():
+            self.edges += [(a, b, key[0]) for a, b in _links(nodes, self.labels)]
 
 
 def _features(word: str, covered: bool) -> tuple[int, int, int]:
@@ -191,7 +208,7 @@ def beliefs(model: Model, graph: Graph) -> np.ndarray:
     """Label probabilities of each node by loopy belief propagation."""
     labels = np.array(graph.labels, dtype=np.int64)
     score = model.words[np.array(graph.features)].sum(axis=1)
-    score[labels > 0] += 50.0 * np.eye(score.shape[1])[labels[labels > 0]]
+    score[labels > 0] += CERTAIN * np.eye(score.shape[1])[labels[labels > 0]]
     if not graph.edges:
         return _softmax(score)
     a, b, kind = np.array(graph.edges).T
@@ -199,12 +216,15 @@ def beliefs(model: Model, graph: Graph) -> np.ndarray:
     pair = model.pair(np.concatenate([kind, kind]))
     opposite = np.r_[len(a):2 * len(a), 0:len(a)]
     message = np.zeros((len(sender), score.shape[1]))
-    for _ in range(BELIEF_STEPS):
+    for _ in range(MOST_STEPS):
         inbox = score + _gather(receiver, message, len(score))
         outgoing = (inbox[sender] - message[opposite])[:, :, None] + pair
         top = outgoing.max(axis=1)
         new = top + np.log(np.exp(outgoing - top[:, None]).sum(axis=1))
-        message = (message + new - new.max(axis=1, keepdims=True)) / 2
+        change = (new - new.max(axis=1, keepdims=True) - message) / 2
+        message += change
+        if np.abs(change).max() < SETTLED:
+            break
     return _softmax(score + _gather(receiver, message, len(score)))
 
 

@@ -45,6 +45,13 @@ def test_fields_and_their_repeats_are_found(frame):
     assert got[3].spans == got[4].spans == got[5].spans == ""
 
 
+def test_every_repeat_of_a_number_is_masked(frame):
+    repeats = "or 555-2485 again " * 60
+    docs = frame([*ROWS * 8, (9, f"{repeats}Call +1 (988) 555-2485 now {repeats}")], "doc_id long, text string")
+    text = {r.doc_id: r.text for r in personal_data.redacted(docs).collect()}[9]
+    assert "555-2485" not in text and text.count("[PHONE]") == 121
+
+
 def test_redaction_keeps_other_text_and_columns(frame):
     docs = frame([(*r, "x") for r in ROWS], "doc_id long, text string, spans string")
     got = {r.doc_id: r for r in personal_data.redacted(docs).collect()}
