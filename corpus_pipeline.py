@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import contamination, mixing, personal_data, quality, simhash
-from retailflow.llm.queries import is_good, table
+from retailflow.llm.queries import is_good, quality_weights, table
 from retailflow.session import scratch_root
 
 
@@ -33,8 +33,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row for each pass that takes a document; a document cut by the budget has its first words."""
-    return mixing.mixed_documents(docs)
+    """One row for each pass that takes a document, better ones first; one cut by the budget has its first words."""
+    return mixing.mixed_documents(docs, quality_weights(spark, docs, data_dir))
 
 
 STAGES = [

@@ -25,7 +25,7 @@ from retailflow.session import checkpoint_dir
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_EPOCHS = 2
-KEY_BUCKETS = 4096
+BUCKETS_PER_UNIT = 1024  # of a key's logarithm
 SEED = 17
 
 
@@ -90,10 +90,11 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, share: float = SHARE,
     checkpoint_dir(docs.sparkSession)
     sized = sizes(docs)  # texts are counted where they are read; only sizes meet the weights
     weighed = sized.withColumn("weight", F.lit(1.0)) if quality is None else sized.join(
-        quality.select(F.col("doc_id").cast("bigint"), F.col("weight").cast("double")), "doc_id", "left").fillna(1.0, ["weight"])
+        quality.select(F.col("doc_id").cast("bigint").alias("_id"), F.col("weight").cast("double")),
+        F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id").fillna(1.0, ["weight"])
     keyed = weighed.withColumn("key", _key(seed))
-    # 1 - exp(-key) spreads the keys of weight 1 evenly over the buckets.
-    keyed = keyed.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * KEY_BUCKETS).cast("int")).checkpoint()
+    # Weights only shift the logarithms of keys, so no bucket gets a large share of the documents, however low they weigh.
+    keyed = keyed.withColumn("bucket", F.floor(F.log("key") * BUCKETS_PER_UNIT).cast("int")).checkpoint()
     buckets = keyed.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")).checkpoint()
     plan = targets(buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), share, max_epochs, weights)
     plan = plan.select("*", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))

@@ -222,13 +222,15 @@ def _quality(model: Model):
     return quality(F.col("text").cast("string"), F.col("lang").cast("string"), F.col("source").cast("string"))
 
 
-def document_quality(docs: DataFrame, labels: DataFrame, good: Column, min_quality: float = MIN_QUALITY) -> DataFrame:
+def document_quality(docs: DataFrame, labels: DataFrame, good: Column, min_quality: float = MIN_QUALITY,
+                     learn_from: DataFrame | None = None) -> DataFrame:
     """``(doc_id, quality, kept)`` of every row; quality is the probability of being good.
 
     A null text, language or source counts as empty or as a name of its own.
-    Rows that repeat an id are scored alike.
+    Rows that repeat an id are scored alike. ``learn_from`` has the documents to
+    learn from if ``docs`` are only a selection of them, such as the good ones.
     """
-    model = fit(docs, labels, good)
+    model = fit(docs if learn_from is None else learn_from, labels, good)
     return docs.select("doc_id", _quality(model).alias("quality")).select("*", (F.col("quality") >= min_quality).alias("kept"))
 
 

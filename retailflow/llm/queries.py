@@ -53,14 +53,15 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_reputation.judge(table(spark, data_dir, "pages"), outcomes, URL_RULES)
 
 
-def quality_weights(labels: DataFrame) -> DataFrame:
-    """``(doc_id, weight)``: 2 for documents labelled good, 0.5 for bad ones."""
-    weight = F.when(is_good(), 2.0).when(~is_good(), 0.5)
-    return labels.groupBy("doc_id").agg(F.min(weight).alias("weight"))
+def quality_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``(doc_id, weight)`` of documents of a folder: the probability that each is good, labelled or not."""
+    scored = quality.document_quality(docs, table(spark, data_dir, "labels"), is_good(), learn_from=table(spark, data_dir, "documents"))
+    return scored.groupBy("doc_id").agg(F.min("quality").alias("weight"))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mixing.mix(table(spark, data_dir, "documents"), quality_weights(table(spark, data_dir, "labels")))
+    docs = table(spark, data_dir, "documents")
+    return mixing.mix(docs, quality_weights(spark, docs, data_dir))
 
 
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from retailflow.llm import licenses, mixing, quality, url_reputation
+import corpus_pipeline
+from retailflow.llm import licenses, mixing, quality, queries, url_reputation
 
 
 def shares(sizes, share=1.5, most=2, weights=(3, 1, 2)):
@@ -52,6 +53,19 @@ def test_better_documents_come_first(frame):
     assert counts[1] > 5 * counts.get(0, 0)
 
 
+def test_unlabelled_documents_are_mixed_by_their_quality(spark, frame, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    words = [f"word{i}" for i in range(200)]
+    docs = [(i, " ".join(rng.choices(words, k=40) + ["rascal"] * (i % 2)), "en", "s") for i in range(3000)]
+    frame(docs, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    frame([(i, 1 - i % 2, 0) for i in range(1000)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(mixing.mix, "__defaults__", (None, 0.3, *mixing.mix.__defaults__[2:]))  # room for a part of the source only
+    mixed = corpus_pipeline.mix_sources(spark, queries.table(spark, tmp_path, "documents"), tmp_path)
+    for taken in (mixed, queries.mix_sources(spark, tmp_path).where("taken > 0")):
+        ids = [r.doc_id for r in taken.select("doc_id").collect() if r.doc_id >= 1000]
+        assert len(ids) > 300 and sum(i % 2 for i in ids) < 0.2 * len(ids)
+
+
 def test_the_mix_repeats_and_cuts_texts(frame):
     docs = frame([(i, " x y\tz ", "s", "keep") for i in range(10)], "doc_id long, text string, source string, _size string")
     rows = mixing.mixed_documents(docs).collect()
