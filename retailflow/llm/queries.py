@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import (contamination, language_model, mixing, personal_data, quality, simhash, url_reputation,
-                            vectors)
+from retailflow.llm import (centroids, contamination, language_model, mixing, personal_data, quality, resampling, simhash,
+                            url_reputation, vectors)
 
 URL_RULES = [
     ("allow", "com/"),
@@ -66,3 +66,12 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.benchmark_matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return centroids.cluster(table(spark, data_dir, "embeddings"))
+
+
+def resample_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that resemble the benchmark's texts."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
