@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import (centroids, contamination, language_model, mixing, personal_data, quality, resampling, simhash,
-                            url_reputation, vectors)
+from retailflow.llm import (centroids, contamination, language_model, mixing, personal_data, quality, resampling,
+                            secret_tags, simhash, url_reputation, vectors)
 
 URL_RULES = [
     ("allow", "com/"),
@@ -68,6 +68,10 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.benchmark_matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return secret_tags.secrets(table(spark, data_dir, "documents"))
+
+
 def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return centroids.cluster(table(spark, data_dir, "embeddings"))
 
