@@ -20,6 +20,7 @@ INTEGER_SHAPE = r"^-?[0-9]+\z"
 DIGITS_SHAPE = r"^[0-9]+\z"
 # Plain digits with an optional decimal point; no sign, separators or symbols.
 DECIMAL_SHAPE = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+POINT_SHAPE = r"^-?[0-9]+[.][0-9]+\z"
 FRACTION_SHAPE = r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 MONEY = "decimal(18,2)"

@@ -13,6 +13,7 @@ from retailflow.operators import profiling
 from retailflow.operators.dedupe import keep_one
 from retailflow.plans import facts, rules
 from retailflow.sources.feeds import FEEDS, read_raw
+from retailflow.sources.schema_registry import common_type
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -161,23 +162,12 @@ def infer_feed_schema(spark: SparkSession, data_dir: str, name: str = "order_ite
     long = profiling.unpivot(
         sample.select(*[F.col(c).cast("string").alias(f"c{i}") for i, c in enumerate(cols)]),
         [(c, [f"c{i}"]) for i, c in enumerate(cols)], ["column_name", "value"])
-    v = F.col("value")
-    fits = {
-        "int": v.rlike(p.INTEGER_SHAPE) & v.try_cast("int").isNotNull(),
-        "bigint": v.rlike(p.INTEGER_SHAPE) & v.try_cast("bigint").isNotNull(),
-        "double": v.rlike(r"^-?[0-9]+[.][0-9]+$") & v.try_cast("double").isNotNull(),
-        "date": p.as_date(v).isNotNull(),
-        "timestamp": p.as_timestamp(v).isNotNull(),
-    }
-    votes = long.where(v.isNotNull()).groupBy("column_name").agg(
-        *[F.bool_and(cond).alias(k) for k, cond in fits.items()])
-    inferred = F.lit("string")
-    for k in reversed(list(fits)):
-        inferred = F.when(F.col(k), F.lit(k)).otherwise(inferred)
+    types = long.where("value IS NOT NULL").groupBy("column_name").agg(
+        common_type(F.col("value"), whole_as_double=False).alias("inferred_type"))
     position = F.element_at(F.create_map(*[x for i, c in enumerate(cols)
                                            for x in (F.lit(c), F.lit(i + 1))]),
                             F.col("column_name"))
-    return votes.select("column_name", inferred.alias("inferred_type"),
+    return types.select("column_name", "inferred_type",
                         position.cast("int").alias("position"))
 
 

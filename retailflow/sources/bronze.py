@@ -73,15 +73,21 @@ BRONZE_SPECS = {s.feed: s for s in (ORDER_ITEMS_BRONZE, ORDER_RETURNS_BRONZE,
                                     ORDER_SHIPMENTS_BRONZE)}
 
 
-def rescued_json(pairs: Sequence[tuple[str, Column]]) -> Column:
-    """JSON object of the non-null (name, text) pairs; null when there are none.
+def rescued_json(pairs: Sequence[tuple[str, Column]], others: Column | None = None) -> Column:
+    """JSON object of the non-null (name, text) pairs and of the map ``others``; null when there are none.
 
     ``to_json`` of a struct leaves null fields out, so no lambda function
     (which Spark cannot compile into generated code) is needed.
     """
-    if not pairs:
+    if others is not None:
+        known = [part for name, text in pairs for part in (F.lit(name), text.cast("string"))]
+        every = F.map_concat(F.coalesce(others, F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<string>"))),
+                             *[F.create_map(*known)] * bool(known))
+        doc = F.to_json(F.map_filter(every, lambda _, text: text.isNotNull()))
+    elif pairs:
+        doc = F.to_json(F.struct(*[text.cast("string").alias(name) for name, text in pairs]))
+    else:
         return F.lit(None).cast("string")
-    doc = F.to_json(F.struct(*[text.cast("string").alias(name) for name, text in pairs]))
     return F.when(doc != F.lit("{}"), doc)
 
 
@@ -90,11 +96,13 @@ def type_with_rescue(
     spec: BronzeSpec,
     ingest_timestamp: Column | None = None,
     keep: Sequence[str] = (),
+    others: str | None = None,
 ) -> DataFrame:
     """Bronze rows: typed columns, rescued text, ``source_file`` and ingest time.
 
     ``keep`` names extra lineage columns to carry through (such as the
-    landing ``file_time``) for later survivor ordering.
+    landing ``file_time``) for later survivor ordering. ``others`` names a map
+    column of further values to rescue, for feeds whose columns differ by row.
     """
     present = set(raw.columns)
     typed, rescued = [], []
@@ -104,13 +112,13 @@ def type_with_rescue(
         typed.append(value.alias(name))
         if dtype != "string":
             rescued.append((name, F.when(src.isNotNull() & value.isNull(), src)))
-    known = set(spec.names) | {"source_file", "file_time", "ingest_timestamp", *keep}
+    known = set(spec.names) | {"source_file", "file_time", "ingest_timestamp", *keep, others}
     for extra in [c for c in raw.columns if c not in known]:
         rescued.append((extra, F.col(extra).cast("string")))
     when = ingest_timestamp if ingest_timestamp is not None else F.current_timestamp()
     return raw.select(
         *typed,
-        rescued_json(rescued).alias("_rescued_data"),
+        rescued_json(rescued, F.col(others) if others else None).alias("_rescued_data"),
         F.col("source_file"),
         when.alias("ingest_timestamp"),
         *[F.col(k) for k in keep],

@@ -1,109 +1,76 @@
 """Headed CSV landing files: snapshots, and fact files whose header drifts.
 
-Spark's CSV reader binds a multi-file read by position, so a file with
-reordered or extra columns would be misread. Here each file's own header
-decides: files are read as text lines with their path, each file's header
-is found in one distributed pass (the first line of the split that starts
-at offset 0), files are grouped by header, and each group's lines are
-parsed with ``from_csv`` against that header's columns. Columns are then
-bound by name. Only the distinct headers (a handful of strings) reach the
-driver. A quoted field spanning lines is not supported.
+Each file's own header decides which column a value belongs to, so files may order
+their columns differently, add some or lack some. Quoted fields may hold commas and
+line breaks. The types of a fact feed come from the files of its first run and stay;
+what doesn't fit them later is rescued.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from retailflow.sources import schema_registry
 from retailflow.sources.bronze import BronzeSpec, type_with_rescue
+from retailflow.sources.csv_records import other_values, read_records, value_of
+from retailflow.sources.store import TableStore
+
+LINES = {"lineSep": "\n"}  # carriage returns stay, as they may be data
+
+
+def _text_columns(records: DataFrame, columns: list[str]) -> DataFrame:
+    return records.select(*[value_of(c).alias(c) for c in columns], "source_file", "file_time",
+                          other_values(columns).alias("_other"))
 
 
-def read_csv_snapshot(spark: SparkSession, glob: str) -> DataFrame:
+def read_csv_snapshot(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """All headed CSV files of a dimension feed, every value as text, with ``source_file``."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(glob)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
-
-
-def _header_columns(header: str) -> list[str]:
-    return next(csv.reader(io.StringIO(header)))
-
-
-def lines_with_headers(lines: DataFrame) -> DataFrame:
-    """``(source_file, file_time, header, line)`` for every data line of every file."""
-    numbered = lines.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    firsts = (numbered.where(F.col("_block") == 0).groupBy("source_file")
-              .agg(F.min_by("line", "_pos").alias("header"), F.min("_pos").alias("_hpos")))
-    joined = numbered.join(firsts, "source_file")
-    return joined.where((F.col("_pos") != F.col("_hpos")) & (F.length("line") > 0)).select(
-        "source_file", "file_time", "header", "line")
-
-
-def parse_by_header(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Text columns bound by header name; unknown columns kept, absent ones null."""
-    headers = [r[0] for r in lines.select("header").distinct().collect()]
-    frames = []
-    for header in headers:
-        names = _header_columns(header)
-        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
-        parsed = lines.where(F.col("header") == header).select(
-            "source_file", "file_time", F.from_csv("line", schema.simpleString()).alias("_r"))
-        frames.append(parsed.select(
-            *[F.col(f"_r.c{i}").alias(n) for i, n in enumerate(names)],
-            "source_file", "file_time"))
-    if not frames:
-        empty = T.StructType([T.StructField(c, T.StringType()) for c in columns]
-                             + [T.StructField("source_file", T.StringType()),
-                                T.StructField("file_time", T.TimestampType())])
-        return lines.sparkSession.createDataFrame([], empty)
-    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    for c in columns:
-        if c not in out.columns:
-            out = out.withColumn(c, F.lit(None).cast("string"))
-    return out
-
-
-def read_landed_csv(spark: SparkSession, paths: list[str] | str, columns: list[str]) -> DataFrame:
-    """Landed CSV files as text rows bound by each file's own header."""
-    lines = spark.read.text(paths)
-    return parse_by_header(lines_with_headers(lines), columns)
+    records = read_records(spark.read.options(**LINES).text(paths))
+    headers = sorted(r[0] for r in records.select("names").distinct().collect())
+    names = list(dict.fromkeys(name for header in headers for name in header if name))
+    return _text_columns(records, names).drop("file_time", "_other")
 
 
 def bronze_from_csv(spark: SparkSession, paths: list[str] | str, spec: BronzeSpec,
-                    columns: list[str], ingest_timestamp: Column | None = None) -> DataFrame:
+                    ingest_timestamp: Column | None = None) -> DataFrame:
     """Bronze rows from landed CSV files: typed, rescued, with lineage and landing time."""
-    rows = read_landed_csv(spark, paths, columns)
-    return type_with_rescue(rows, spec, ingest_timestamp, keep=("file_time",))
+    return _bronze(read_records(spark.read.options(**LINES).text(paths)), spec, ingest_timestamp)
+
+
+def _bronze(records: DataFrame, spec: BronzeSpec, ingest_timestamp: Column | None = None) -> DataFrame:
+    return type_with_rescue(_text_columns(records, spec.names), spec, ingest_timestamp, keep=("file_time",), others="_other")
+
+
+def infer_types(records: DataFrame) -> DataFrame:
+    """``(column_name, inferred_type, position)`` of CSV records; a column without any value is text."""
+    each = records.select(F.posexplode(F.arrays_zip(F.col("names").alias("name"), F.col("values").alias("value"))))
+    each = each.select((F.col("pos") + 1).alias("position"), F.col("col.name").alias("column_name"), F.col("col.value").alias("value"))
+    return each.where("column_name IS NOT NULL").groupBy("column_name").agg(
+        schema_registry.common_type(F.col("value")).alias("inferred_type"), F.min("position").alias("position"))
 
 
-def stream_csv_to_bronze(spark: SparkSession, landing_dir: str, bronze_dir: str,
-                         checkpoint: str, spec: BronzeSpec, columns: list[str],
-                         max_files: int = 500) -> None:
-    """Take each newly landed CSV file once into bronze, binding columns by header.
+def ingest_csv(store: TableStore, feed: str, landing_dir: str, max_files: int = 500) -> None:
+    """Append newly landed CSV files to the bronze table ``brz_<feed>``, each file exactly once.
 
-    The text file stream yields each new file once; every micro-batch is
-    typed and appended in its own batch folder, so a replay rewrites only
-    its own output.
+    The first run infers the column types from all files it finds and freezes them.
+    The checkpoint records the files taken, and each micro-batch has its own folder,
+    so a batch that is run again replaces only its own rows.
     """
-    stream = (spark.readStream.format("text").option("maxFilesPerTrigger", max_files)
-              .option("pathGlobFilter", "*.csv").load(landing_dir))
-    stream = stream.select("value", "_metadata")
+    spark = store.spark
+    source = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv", **LINES}
+    state = store.path(f"_intake/{feed}")
+    landed = spark.read.options(**source).text(landing_dir)
+    types = schema_registry.frozen_types(spark, f"{state}/schema", lambda: infer_types(read_records(landed)))
+    if not types:
+        return  # no file has landed yet
+    spec = BronzeSpec(feed, tuple(types.items()))
+    now = F.lit(spark.range(1).select(F.current_timestamp()).first()[0])
+    stream = spark.readStream.options(**source, maxFilesPerTrigger=max_files).format("text").load(landing_dir)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_by_header(lines_with_headers(batch), columns)
-        typed = type_with_rescue(rows, spec, keep=("file_time",))
-        typed.write.mode("overwrite").parquet(f"{bronze_dir}/_batch={batch_id}")
+        store.append(f"brz_{feed}", _bronze(read_records(batch), spec, now), batch_id)
 
-    query = (stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (stream.select("value", "_metadata").writeStream.foreachBatch(append)
+             .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
