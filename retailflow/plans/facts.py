@@ -8,6 +8,8 @@ rows and are pure projections, so they pipeline inside one codegen stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,8 +158,8 @@ def silver_order_shipments(bronze: DataFrame, processed_time: Column | None = No
     return cleanse_shipments(one, processed_time, keep_arrival)
 
 
-def gold_fact_order_items(silver: DataFrame) -> DataFrame:
-    """Order-line fact: gross, rounded-up discount, net, date key and coupon flag."""
+def gold_fact_order_items(silver: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Order-line fact: gross, rounded-up discount, net, date key and coupon flag; ``also`` names columns to keep."""
     gross = a.gross_amount("quantity", "unit_price")
     discount = a.discount_amount(gross, F.col("discount_pct"))
     return silver.select(
@@ -179,6 +181,7 @@ def gold_fact_order_items(silver: DataFrame) -> DataFrame:
         discount.alias("discount_amount"),
         "tax_amount",
         a.net_amount(gross, discount, F.col("tax_amount")).alias("net_amount"),
+        *also,
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions import amounts as a
-from retailflow.operators.upsert import apply_upsert, null_safe_match
+from retailflow.operators.upsert import CHANGE_TYPE, PREIMAGE, apply_upsert, null_safe_match
 
 SUMMARY_KEYS = ["date_id", "currency"]
 SUMMARY_COLUMNS = ["date_id", "currency", "total_quantity", "total_gross_amount",
@@ -88,6 +88,48 @@ def stale_groups(refreshed: DataFrame, full: DataFrame) -> DataFrame:
     )
 
 
+# Exact summary -------------------------------------------------------------------
+
+_SUMMED = {"total_quantity": "quantity", "total_gross_amount": "gross_amount", "total_discount_amount": "discount_amount",
+           "total_tax_amount": "tax_amount", "total_amount": "net_amount"}
+
+
+def changed_totals(changes: DataFrame) -> DataFrame:
+    """What changed order lines add to each group: earlier versions are subtracted, new ones added.
+
+    ``changes`` are gold order lines with their change type. Beside each total stands
+    the number of its non-null values (``n_...``), and ``lines`` counts the lines.
+    """
+    sign = F.when(F.col(CHANGE_TYPE) == PREIMAGE, -1).otherwise(1)
+    sums = [a.money_sum(F.col(c) * sign).alias(t) if t != "total_quantity" else F.sum(F.col(c) * sign).cast("bigint").alias(t)
+            for t, c in _SUMMED.items()]
+    counts = [F.sum(F.when(F.col(c).isNotNull(), sign).otherwise(0)).alias(f"n_{t}") for t, c in _SUMMED.items()]
+    return changes.groupBy("date_id", F.col("unit_price_currency").alias("currency")).agg(F.sum(sign).alias("lines"), *sums, *counts)
+
+
+def corrected(stored: DataFrame | None, added: DataFrame, run: int) -> DataFrame:
+    """The stored groups that ``added`` touches, brought up to date.
+
+    ``last_changed_run`` becomes ``run`` where a total changes or a group appears or
+    disappears. A group without lines stays as a row with 0 ``lines``.
+    """
+    if stored is None:
+        return added.withColumn("last_changed_run", F.lit(run))
+    old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in stored.columns])
+    both = added.join(old, null_safe_match(added, old, SUMMARY_KEYS, [f"_old_{k}" for k in SUMMARY_KEYS]), "left")
+
+    def before(c):
+        return F.coalesce(F.col(f"_old_{c}"), F.lit(0))
+
+    counts = {c: before(c) + F.col(c) for c in ["lines", *[f"n_{t}" for t in _SUMMED]]}
+    totals = {t: F.when(counts[f"n_{t}"] > 0, before(t) + F.coalesce(t, F.lit(0))).cast(added.schema[t].dataType) for t in _SUMMED}
+    same = (before("lines") > 0) == (counts["lines"] > 0)
+    for t, total in totals.items():
+        same = same & total.eqNullSafe(F.col(f"_old_{t}"))
+    return both.select(*SUMMARY_KEYS, *[value.alias(c) for c, value in (counts | totals).items()],
+                       F.when(same, F.col("_old_last_changed_run")).otherwise(run).alias("last_changed_run"))
+
+
 def newest_first(summary_rows: DataFrame) -> DataFrame:
     """The summary ordered for reading: latest dates first."""
     return summary_rows.orderBy(F.desc_nulls_last("date_id"), F.asc_nulls_first("currency"))

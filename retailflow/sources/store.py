@@ -6,8 +6,8 @@ its own folder), and keyed tables are maintained by upserts.
 
 An upsert first writes the batch's change set (inserts and pre- and
 post-images, tagged with the batch id) and only then rewrites the target
-partitions the batch touches. To find matches it reads the key columns of
-the whole table, and whole rows only of partitions that hold one. A replay of the same batch id finds its
+partitions the batch touches. Matches are looked for only in partitions whose
+key filter, stored beside the table, may hold a key of the batch. A replay of the same batch id finds its
 change set complete and reapplies it, so a failure between the two writes
 neither loses nor doubles changes. Tables are partitioned by a column the
 caller derives (order month for facts); other partitions are never rewritten.
@@ -24,12 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.operators import key_filter
 from retailflow.operators import upsert as u
 from retailflow.operators.dedupe import By, keep_one
 from retailflow.session import checkpoint_dir
 
 PART = "_part"
 NULL_PART = "__null__"
+NO_FILTERS = "__none__"  # marks a table whose key filters aren't built
 
 
 def month_partition(date_col: str) -> Column:
@@ -105,10 +107,35 @@ class TableStore:
     # Upserts ------------------------------------------------------------------
     def replace(self, name: str, rows: DataFrame, partition: Column) -> DataFrame:
         """Replace a keyed table whole, laid out as later upserts need it."""
-        (rows.withColumn(PART, partition).write.mode("overwrite")
+        # Filters of the old rows must not be asked about the new ones; the next upsert builds new filters.
+        self._write_filters(name, None)
+        (rows.withColumn(PART, partition).hint("rebalance", PART).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(PART).parquet(self.path(name)))
         return self.read(name)
 
+    # Key filters ----------------------------------------------------------------
+    def _filters(self, name: str) -> DataFrame | None:
+        """The key filters of a table's partitions; null if there are none yet."""
+        path = f"{self.path(name)}__filters"
+        if not self._has_success(path):
+            return None
+        filters = self.spark.read.schema(f"{key_filter.SCHEMA}, {PART} string").parquet(path)
+        return None if filters.where(F.col(PART) == NO_FILTERS).limit(1).count() else filters
+
+    def _write_filters(self, name: str, rows: DataFrame | None, keys: Sequence[str] = (), whole: bool = True) -> None:
+        """Store the filters of the partitions in ``rows``, in place of all or of these partitions' own; None voids all."""
+        if rows is None:
+            filters = self.spark.createDataFrame([(0, 0, 0, 0, NO_FILTERS)], f"{key_filter.SCHEMA}, {PART} string")
+        else:
+            filters = key_filter.build(rows, keys, PART).hint("rebalance", PART)
+        (filters.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
+         .partitionBy(PART).parquet(f"{self.path(name)}__filters"))
+
+    def parts_with_keys(self, name: str, batch: DataFrame, keys: Sequence[str]) -> list[str] | None:
+        """The partitions that may hold a key of ``batch``; None if only reading all keys can tell."""
+        filters = self._filters(name)
+        return None if filters is None else key_filter.possible_parts(filters, batch, keys, PART)
+
     def changes_path(self, name: str, batch_id: int) -> str:
         return f"{self.path(name)}__changes/_batch_id={batch_id}"
 
@@ -141,6 +168,9 @@ class TableStore:
                 target = self.read_raw(name)
                 if "_batch" in target.columns:
                     target = target.drop("_batch")
+                parts = self.parts_with_keys(name, staged, keys)
+                if parts is not None:
+                    target = target.where(F.col(PART).isin(parts))
                 if keep_existing:
                     tk = target.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
                     cond = u.null_safe_match(staged, tk, keys, [f"_k_{k}" for k in keys])
@@ -159,7 +189,7 @@ class TableStore:
 
     def _changes(self, target, staged, keys, survivor):
         bk = staged.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-        # Only keys are read of the whole table; whole rows come from the partitions with a match.
+        # Only keys are read at first; whole rows come from the partitions with a match.
         stored_keys = target.select(PART, *keys)
         held = stored_keys.join(bk, u.null_safe_match(stored_keys, bk, keys, [f"_k_{k}" for k in keys]),
                                 "left_semi").select(PART).distinct().collect()
@@ -186,7 +216,8 @@ class TableStore:
         current = changes.where(F.col(u.CHANGE_TYPE).isin(*u.CURRENT_CHANGE_TYPES)).drop(
             u.CHANGE_TYPE, "_batch_id")
         if not target_exists:
-            current.write.mode("overwrite").partitionBy(PART).parquet(self.path(name))
+            self._write_filters(name, current, keys)
+            current.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(self.path(name))
             return
         touched = [r[0] for r in changes.select(PART).distinct().collect()]
         if not touched:
@@ -200,9 +231,15 @@ class TableStore:
         merged = kept.unionByName(current.select(*target.columns))
         # Each batch has its own folder, replaced whole whatever the session's overwrite mode.
         staging = f"{self.path(name)}__staging/_batch_id={batch_id}"
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (merged.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(PART).parquet(staging))
         restaged = self.spark.read.schema(merged.schema).parquet(staging)
+        # Filters come first: after a crash they may name keys that aren't there yet, but never lack one.
+        if self._filters(name) is None:
+            others = self.read_raw(name).where(~F.col(PART).isin(touched)).select(PART, *keys)
+            self._write_filters(name, others.unionByName(restaged.select(PART, *keys)), keys)
+        else:
+            self._write_filters(name, restaged, keys, whole=False)
         (restaged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART).parquet(self.path(name)))
         emptied = set(touched) - {r[0] for r in restaged.select(PART).distinct().collect()}

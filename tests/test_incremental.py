@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from retailflow.plans import summary
@@ -83,3 +84,36 @@ def test_refresh_recomputes_only_the_trailing_window(spark):
     stale = {(r.date_id, r.in_refreshed, r.in_full)
              for r in summary.stale_groups(twice, summary.daily_totals(later)).collect()}
     assert stale == {(20240229, False, True)}
+
+
+def _versions(rng, lines, n):
+    """Made-up new versions of order lines, some moved to another day or currency."""
+    return [(line, dt.date(2024, int(rng.integers(1, 6)), 3) if rng.random() > 0.1 else None, [None, "USD", "GBP"][rng.integers(3)],
+             int(rng.integers(1, 4)) if rng.random() > 0.2 else None, Decimal(int(rng.integers(0, 900))) if rng.random() > 0.2 else None)
+            for line in rng.choice(lines, n, replace=False).tolist()]
+
+
+def test_retractions_keep_the_summary_equal_to_a_full_rebuild(spark):
+    """Any changes of any age, group by group, with the run that last changed a total."""
+    rng, store, current, stored = np.random.default_rng(6), _store(spark), {}, None
+    state, runs = {}, {}
+    for run in range(1, 5):
+        new = {v[0]: v for v in _versions(rng, 40, 15 if run > 1 else 30)}
+        changes = [(*current[k], "update_preimage") for k in new if k in current]
+        changes += [(*v, "update_postimage" if k in current else "insert") for k, v in new.items()]
+        current |= new
+        schema = "seq_no int, transaction_date date, unit_price_currency string, quantity int, net_amount decimal(18,2)"
+
+        def gold(rows, columns):
+            df = spark.createDataFrame(rows, columns)
+            return df.select("*", F.date_format("transaction_date", "yyyyMMdd").cast("int").alias("date_id"),
+                             *[F.col("net_amount").alias(c) for c in ("gross_amount", "discount_amount", "tax_amount")])
+
+        added = summary.changed_totals(gold(changes, f"{schema}, _change_type string"))
+        stored = store.upsert("s", summary.corrected(stored, added, run), summary.SUMMARY_KEYS, run, F.lit("all")) and store.read("s")
+        full = {tuple(r)[:2]: tuple(r)[2:] for r in summary.daily_totals(gold(list(current.values()), schema)).collect()}
+        runs = {k: runs[k] if state.get(k) == v else run for k, v in full.items()}
+        state = full
+        got = stored.where("lines > 0").select(*summary.SUMMARY_COLUMNS, "last_changed_run").collect()
+        assert {tuple(r)[:2]: tuple(r)[2:-1] for r in got} == full
+        assert {tuple(r)[:2]: r.last_changed_run for r in got} == runs
