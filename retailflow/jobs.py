@@ -8,12 +8,15 @@ refresh, streams) keep their state in a fresh folder under the cluster's
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions import parsing
 from retailflow.operators import profiling, sketches
-from retailflow.plans import (basket, customers, facts, fulfilment, identity, lifecycle, measures,
+from retailflow.plans import (basket, cross_filter, customers, dimensions, facts, fulfilment, identity, lifecycle, measures,
                               quality, rebuild, star, summary)
 from retailflow.plans.layers import Layers
 from retailflow.session import ensure_utc, scratch_root
@@ -23,6 +26,8 @@ from retailflow.sources.store import TableStore, month_partition
 from retailflow.streaming import live
 from retailflow.streaming.incremental import FLOWS, FactChain
 
+log = logging.getLogger(__name__)
+
 
 def _layers(spark: SparkSession, data_dir: str) -> Layers:
     return Layers(spark, data_dir)
@@ -112,6 +117,10 @@ def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleansed customers; a warning in the log tells how many rows had no id and were dropped."""
+    dropped = dimensions.dropped_customer_rows(_layers(spark, data_dir).bronze_dimension("customers")).first()[0]
+    if dropped:
+        log.warning("%d customer rows without an id were dropped", dropped)
     return _written(spark, "slv_customers", _layers(spark, data_dir).silver_customers)
 
 
@@ -170,7 +179,9 @@ def gold_fact_order_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.daily_totals(_layers(spark, data_dir).order_items)
+    """The summary table, laid out by date so that readers of a period skip the rest."""
+    store = TableStore(spark, scratch_root(spark, "daily-summary"))
+    return store.write_clustered("daily_orders_summary", summary.daily_totals(_layers(spark, data_dir).order_items), ["date_id"])
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,6 +379,21 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_clusters(raw)
 
 
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's scattered records, online orders, returns and shop purchases in one row."""
+    layers = _layers(spark, data_dir)
+    purchases = spark.read.parquet(feed_path(data_dir, "store_purchases"))
+    return identity.people(customer_identity_clusters(spark, data_dir), layers.dim_customers, layers.order_items,
+                           layers.order_returns, purchases)
+
+
+def dashboard_cross_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures under every mix of dashboard filters, answered from one stored table."""
+    layers = _layers(spark, data_dir)
+    cells = _written(spark, "dashboard_cells", cross_filter.filter_cells(layers.order_items, layers.dim_customers))
+    return cross_filter.every_mix(cells)
+
+
 # Data quality ------------------------------------------------------------------
 
 def table_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -497,28 +523,36 @@ def backfill_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.rederive_order_items("last").select(*summary.SUMMARY_COLUMNS)
 
 
-def _summary_before_and_after(spark: SparkSession, data_dir: str, split: str):
-    """Silver is built once: the first arrival of a line that landed before ``split`` stays it after."""
+def _refreshed_summary(spark: SparkSession, data_dir: str, split: str) -> tuple[DataFrame, DataFrame]:
+    """The stored summary of lines landed before ``split`` after its refresh, and all silver lines.
+
+    Silver is built once: the first arrival of a line that landed before ``split``
+    stays it after. The refresh reads the months of its window only.
+    """
     store = TableStore(spark, scratch_root(spark, "summary-refresh"))
-    silver = store.write_snapshot("slv_order_items", facts.silver_order_items(
-        _layers(spark, data_dir).bronze_order_items, keep_arrival=True))
-    before = summary.daily_totals(facts.gold_fact_order_items(
-        silver.where(F.col("arrival") < F.lit(split).cast("timestamp"))))
-    everything = facts.gold_fact_order_items(silver)
-    return summary.refresh_daily_summary(before, everything), everything
+    silver = store.replace("slv_order_items", facts.silver_order_items(
+        _layers(spark, data_dir).bronze_order_items, keep_arrival=True), month_partition("dt"))
+    before = facts.gold_fact_order_items(silver.where(F.col("arrival") < F.lit(split).cast("timestamp")))
+    refreshed = store.replace("daily_orders_summary", summary.daily_totals(before), summary.summary_month())
+    latest = silver.agg(F.max("dt")).first()[0]
+    if latest is not None:
+        lines = store.read_months("slv_order_items", latest - dt.timedelta(days=summary.REFRESH_DAYS))
+        window = summary.trailing_window(facts.gold_fact_order_items(lines), latest)
+        store.upsert("daily_orders_summary", summary.daily_totals(window), summary.SUMMARY_KEYS, 1, summary.summary_month())
+        refreshed = store.read("daily_orders_summary")
+    return refreshed.select(*summary.SUMMARY_COLUMNS), silver
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str,
                           split: str = REFRESH_SPLIT) -> DataFrame:
     """Summary of the lines landed before ``split``, refreshed after all lines landed."""
-    refreshed, _ = _summary_before_and_after(spark, data_dir, split)
-    return refreshed.select(*summary.SUMMARY_COLUMNS)
+    return _refreshed_summary(spark, data_dir, split)[0]
 
 
 def stale_summary_groups(spark: SparkSession, data_dir: str,
                          split: str = REFRESH_SPLIT) -> DataFrame:
-    refreshed, everything = _summary_before_and_after(spark, data_dir, split)
-    return summary.stale_groups(refreshed, summary.daily_totals(everything))
+    refreshed, silver = _refreshed_summary(spark, data_dir, split)
+    return summary.stale_groups(refreshed, summary.daily_totals(facts.gold_fact_order_items(silver)))
 
 
 def full_refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ RELATIONSHIPS = [
     ("daily_orders_summary", "gold_dim_date", "date_id"),
 ]
 
+# Tables laid out by the columns that dashboards filter on.
+LAYOUTS = {"gold_fact_order_items": ["transaction_date", "customer_id", "product_id"], "daily_orders_summary": ["date_id"]}
+
 
 def store_gold(layers: Layers, store: TableStore, names: Iterable[str]) -> dict[str, DataFrame]:
     """Write each named gold table once and return the stored tables.
@@ -44,7 +47,10 @@ def store_gold(layers: Layers, store: TableStore, names: Iterable[str]) -> dict[
     }
     stored = {}
     for name in names:
-        stored[name] = store.write_snapshot(name, plans[name]())
+        if name in LAYOUTS:
+            stored[name] = store.write_clustered(name, plans[name](), LAYOUTS[name])
+        else:
+            stored[name] = store.write_snapshot(name, plans[name]())
         stored[name].createOrReplaceTempView(name)
     return stored
 

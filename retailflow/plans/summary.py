@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions import amounts as a
 from retailflow.operators.upsert import CHANGE_TYPE, PREIMAGE, apply_upsert, null_safe_match
+from retailflow.sources.store import NULL_PART
 
 SUMMARY_KEYS = ["date_id", "currency"]
 SUMMARY_COLUMNS = ["date_id", "currency", "total_quantity", "total_gross_amount",
@@ -30,6 +31,11 @@ def daily_totals(items: DataFrame) -> DataFrame:
     )
 
 
+def summary_month() -> Column:
+    """Partition value of a summary row: the month of its date key."""
+    return F.coalesce(F.concat(F.lit("m"), F.floor(F.col("date_id") / 100).cast("string")), F.lit(NULL_PART))
+
+
 def high_water_mark(items: DataFrame, days: int = REFRESH_DAYS) -> DataFrame:
     """Latest transaction date and the start of the refresh window (one row)."""
     return items.agg(F.max("transaction_date").alias("max_transaction_date")).select(
@@ -128,8 +134,3 @@ def corrected(stored: DataFrame | None, added: DataFrame, run: int) -> DataFrame
         same = same & total.eqNullSafe(F.col(f"_old_{t}"))
     return both.select(*SUMMARY_KEYS, *[value.alias(c) for c, value in (counts | totals).items()],
                        F.when(same, F.col("_old_last_changed_run")).otherwise(run).alias("last_changed_run"))
-
-
-def newest_first(summary_rows: DataFrame) -> DataFrame:
-    """The summary ordered for reading: latest dates first."""
-    return summary_rows.orderBy(F.desc_nulls_last("date_id"), F.asc_nulls_first("currency"))

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from retailflow.operators import key_filter
 from retailflow.operators import upsert as u
+from retailflow.operators.curve import curve_place
 from retailflow.operators.dedupe import By, keep_one
 from retailflow.session import checkpoint_dir
 
@@ -93,9 +94,17 @@ class TableStore:
         return self.read(name)
 
     def write_clustered(self, name: str, df: DataFrame, cols: Sequence[str]) -> DataFrame:
-        """Replace a table laid out by ``cols`` (range partitions sorted within),
-        so Parquet min/max statistics let readers skip row groups."""
-        laid = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+        """Replace a table laid out by ``cols``, so Parquet min/max statistics let readers skip files.
+
+        Rows are sorted by a single column. By several, they follow a space-filling
+        curve, so that a filter on any of them reads a small share of the files.
+        """
+        if len(cols) > 1:
+            # The row's hash splits a place on the curve that holds a large share of the rows.
+            placed = df.withColumn("_place", curve_place(df, cols)).withColumn("_row", F.xxhash64(*df.columns))
+            laid = placed.repartitionByRange("_place", "_row").sortWithinPartitions("_place", *cols).drop("_place", "_row")
+        else:
+            laid = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
         laid.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 

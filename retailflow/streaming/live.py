@@ -5,6 +5,7 @@
   and appends its per-group totals to a delta table keyed by batch id, so
   a replayed batch rewrites its own delta and nothing is counted twice.
 * ``run_first_orders`` tracks each customer's earliest order.
+* ``run_unshipped_alerts`` names orders that haven't shipped 48 hours after they came in.
 * ``run_hourly_units`` keeps hourly units and drops lines that come more than
   48 hours behind, which it counts.
 * ``hourly_units_replay`` computes the same lateness rule over a stored
@@ -106,6 +107,43 @@ def run_first_orders(spark: SparkSession, landing_dir: str, root: str,
     return first_orders(store.read("order_sightings"))
 
 
+# Orders that don't ship in time ---------------------------------------------------
+
+SHIPPING_LIMIT_HOURS = 48
+
+
+def unshipped_alerts(landings: DataFrame, shipments: DataFrame, limit_hours: int = SHIPPING_LIMIT_HOURS) -> DataFrame:
+    """Orders without a shipment ``limit_hours`` after their first line landed.
+
+    Both tables hold ``(order_id, at)``, any number of rows an order; the earliest
+    counts. Time is the latest landing of either, and an alert is due once its time is past.
+    """
+    now = landings.select("at").union(shipments.select("at")).agg(F.max("at").alias("now"))
+    orders = landings.where("order_id IS NOT NULL").groupBy("order_id").agg(F.min("at").alias("landed_at"))
+    shipped = shipments.where("order_id IS NOT NULL").groupBy("order_id").agg(F.min("at").alias("shipped_at"))
+    alert_at = F.col("landed_at") + F.expr(f"INTERVAL {limit_hours} HOURS")
+    due = orders.join(shipped, "order_id", "left").withColumn("alert_at", alert_at).where(
+        F.col("shipped_at").isNull() | (F.col("shipped_at") > F.col("alert_at")))
+    return due.join(F.broadcast(now), F.col("alert_at") < F.col("now")).select("order_id", "landed_at", "alert_at")  # one row
+
+
+def run_unshipped_alerts(spark: SparkSession, orders_dir: str, shipments_dir: str, root: str,
+                         max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
+    """Process newly landed order lines and shipments; returns the alerts so far.
+
+    Each batch appends when its orders landed or shipped, one row an order, so the
+    result doesn't depend on which of the two streams is ahead or how it is split.
+    """
+    store = TableStore(spark, f"{root.rstrip('/')}/tables")
+    for feed, landing_dir in (("order_items", orders_dir), ("order_shipments", shipments_dir)):
+        def apply(batch: DataFrame, batch_id: int, name: str = f"{feed}_seen") -> None:
+            store.append(name, batch.groupBy("order_id").agg(F.min("file_time").alias("at")), batch_id)
+
+        stream = read_landing_stream(spark, landing_dir, feed, max_files)
+        _drain(stream.writeStream.foreachBatch(apply), f"{root.rstrip('/')}/checkpoints/unshipped_{feed}")
+    return unshipped_alerts(store.read("order_items_seen"), store.read("order_shipments_seen"))
+
+
 # Hourly units under a lateness limit --------------------------------------------
 
 def _timed(lines: DataFrame) -> DataFrame:
@@ -176,5 +214,6 @@ def run_hourly_units(spark: SparkSession, landing_dir: str, root: str,
 def accepted_hours(hourly: DataFrame) -> DataFrame:
     """The hours with accepted lines; the number of dropped lines goes to the log."""
     dropped = hourly.agg(F.sum("dropped")).first()[0] or 0
-    log.info("%d lines came more than the limit behind and were dropped", dropped)
+    if dropped:
+        log.warning("%d lines came more than the limit behind and were dropped", dropped)
     return hourly.where("lines > 0").drop("dropped")
