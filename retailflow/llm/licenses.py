@@ -133,7 +133,8 @@ def file_licenses(files: DataFrame, notices: list[tuple[str, str]] | None = None
         F.min(F.struct(-F.col("score"), "license")).alias("own")).select(F.col("directory").alias("above"), "own.license"))
     # Directories are few beside files: paths are joined once for each directory.
     steps = F.split("directory", "/")
-    above = placed.select("directory").distinct().select("directory", F.explode(F.sequence(F.lit(1), F.size(steps))).alias("depth"))
+    # Depth 0 is the top directory, whose name is empty.
+    above = placed.select("directory").distinct().select("directory", F.explode(F.sequence(F.lit(0), F.size(steps))).alias("depth"))
     above = above.withColumn("above", F.array_join(F.slice(steps, F.lit(1), F.col("depth")), "/"))
     nearest = above.join(owners, "above").groupBy("directory").agg(
         F.max(F.struct("depth", "above", "license")).alias("from")).select(

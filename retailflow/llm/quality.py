@@ -135,6 +135,14 @@ class Model:
         return _logistic(x @ self.combined[:-1] + self.combined[-1])
 
 
+def _held_back(known: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """A fifth of the labelled rows; of each label apart where a rare one would be left without rows to learn from."""
+    held = known[::5]
+    if len(np.unique(label[np.setdiff1d(known, held)])) < 2:
+        held = np.sort(np.concatenate([known[label[known] == answer][1::5] for answer in (0, 1)]))
+    return held
+
+
 def train(words: list[np.ndarray], page: np.ndarray, label: np.ndarray, rounds: int = ROUNDS) -> Model:
     """Co-train on rows with a label of 1 or 0 and on a pool of rows whose label is NaN.
 
@@ -146,7 +154,8 @@ def train(words: list[np.ndarray], page: np.ndarray, label: np.ndarray, rounds:
         share = label[known].mean() if len(known) else 1.0
         flat = np.log((share + 1e-3) / (1 - share + 1e-3))
         return Model(Words(np.zeros(0, np.int32), np.zeros(1)), np.zeros(PAGE + 1), np.array([0.0, 0, 0, flat]))
-    held, first = known[::5], np.setdiff1d(known, known[::5])
+    held = _held_back(known, label)
+    first = np.setdiff1d(known, held)
     taught = [label.copy(), label.copy()]  # what the word view and the page view learn from
     for y in taught:
         y[held] = np.nan
@@ -166,6 +175,7 @@ def train(words: list[np.ndarray], page: np.ndarray, label: np.ndarray, rounds:
                 best = pool[best[sure[best] >= SURE]]
                 taught[pupil][best[np.isnan(taught[pupil][best])]] = answer
     model = Model(by_words, by_page, np.zeros(4))
+    held = held if len(held) else first  # two labelled rows in all
     x = model.views(by_words.score([words[i] for i in held]), model.page_score(page[held]))
     model.combined = _fit(x, label[held], penalty=1e-2)
     return model

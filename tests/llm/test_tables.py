@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -106,6 +107,24 @@ def test_licences_and_inheritance(frame):
         7: ("Apache-2.0", "r")}
 
 
+def test_a_licence_in_the_top_directory_covers_all_below(frame):
+    files = [(1, "LICENSE", "Licensed under the Apache License, Version 2.0."), (2, "src/x.py", "code"), (3, "y.py", "code"),
+             (4, "src/a/COPYING", "Released under the MIT License."), (5, "src/a/b/z.py", "code")]
+    got = {r.file_id: (r.license, r.inherited_from) for r in licenses.file_licenses(frame(files, "file_id long, path string, text string")).collect()}
+    assert got == {1: ("Apache-2.0", None), 2: ("Apache-2.0", ""), 3: ("Apache-2.0", ""), 4: ("MIT", None), 5: ("MIT", "src/a")}
+
+
+def test_any_mix_of_labels_trains():
+    rng = np.random.default_rng(1)
+    for n_good, n_bad, n_open in [(1, 40, 9), (40, 1, 0), (1, 1, 3), (2, 5, 0), (0, 5, 5), (0, 0, 4)]:
+        label = np.array([np.nan] * n_open + [1.0] * n_good + [0.0] * n_bad)
+        for _ in range(5):
+            rng.shuffle(label)
+            rows = [np.unique(rng.integers(0, 50, 20)).astype(np.int32) for _ in label]
+            page = rng.random((len(label), quality.PAGE))
+            assert np.isfinite(quality.train(rows, page, label).quality(rows, page)).all()
+
+
 def test_rules_and_reputations(frame):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     pages = [(1, "HTTP://A.Example.COM/en/x?y#z"), (2, "http://www.example.com/en/"), (3, "http://notexample.com/en/"),
