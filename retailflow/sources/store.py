@@ -32,7 +32,6 @@ from retailflow.session import checkpoint_dir
 
 PART = "_part"
 NULL_PART = "__null__"
-NO_FILTERS = "__none__"  # marks a table whose key filters aren't built
 
 
 def month_partition(date_col: str) -> Column:
@@ -125,16 +124,18 @@ class TableStore:
     # Key filters ----------------------------------------------------------------
     def _filters(self, name: str) -> DataFrame | None:
         """The key filters of a table's partitions; null if there are none yet."""
-        path = f"{self.path(name)}__filters"
-        if not self._has_success(path):
-            return None
-        filters = self.spark.read.schema(f"{key_filter.SCHEMA}, {PART} string").parquet(path)
-        return None if filters.where(F.col(PART) == NO_FILTERS).limit(1).count() else filters
+        try:
+            filters = self.spark.read.schema(f"{key_filter.SCHEMA}, {PART} string").parquet(f"{self.path(name)}__filters")
+        except AnalysisException as error:
+            if is_missing(error):
+                return None
+            raise
+        return filters if filters.inputFiles() else None
 
     def _write_filters(self, name: str, rows: DataFrame | None, keys: Sequence[str] = (), whole: bool = True) -> None:
         """Store the filters of the partitions in ``rows``, in place of all or of these partitions' own; None voids all."""
         if rows is None:
-            filters = self.spark.createDataFrame([(0, 0, 0, 0, NO_FILTERS)], f"{key_filter.SCHEMA}, {PART} string")
+            filters = self.spark.createDataFrame([], f"{key_filter.SCHEMA}, {PART} string")
         else:
             filters = key_filter.build(rows, keys, PART).hint("rebalance", PART)
         (filters.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
