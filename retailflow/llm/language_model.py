@@ -2,8 +2,11 @@
 
 The model predicts a token from the two before it: each context token's vector,
 scaled by its position, is added up and multiplied with the vectors of all
-outputs. It is trained by noise-contrastive estimation. Every Spark task learns
-from its own documents, from the same start, and the parameters are averaged.
+outputs. It is trained by noise-contrastive estimation. The training tokens are
+dealt by their content to shards, whose number follows from the number of tokens,
+never from how the table is stored or how many tasks run. In each round every shard
+learns from its next portion, and all shards go on from the average of what they
+learnt. So the same documents give the same model on any cluster.
 
 Outputs are the most frequent words and, for all others, a few classes by
 spelling (the first character outside ASCII), which tell languages apart. Within
@@ -15,6 +18,7 @@ possible context, and the log-probability of each token is exact.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -39,6 +43,10 @@ NOISE = 32
 BATCH = 1024
 RATE = 0.3
 PARTIAL_COUNTS = 400_000
+SHARD_TOKENS = 4_000_000
+SHARD_GROWTH = 0.8  # of the number of shards, as a power of the tokens; shards themselves grow with the rest
+ROUNDS = 4
+PIECE = 4096  # tokens; longer texts are dealt in pieces
 FOLDS, HELD_OUT = 7, 2
 
 
@@ -149,7 +157,7 @@ def _contexts(outputs: np.ndarray, starts: np.ndarray, end: int) -> tuple[np.nda
 class Model:
     """Vectors of contexts and outputs, scales of both positions, and biases."""
 
-    def __init__(self, noise: np.ndarray, packed: np.ndarray | None = None):
+    def __init__(self, noise: np.ndarray, packed: np.ndarray | None = None, squares: np.ndarray | None = None):
         rng, n = np.random.default_rng(3), len(noise)
         self.log_noise = noise
         if packed is None:
@@ -160,7 +168,7 @@ class Model:
         self.packed = packed
         self.context, self.output = context.reshape(n, -1), output.reshape(n, -1)
         self.scale = scale.reshape(2, -1)
-        self.squares = np.full(len(packed), 1e-2, dtype=np.float32)
+        self.squares = np.full(len(packed), 1e-2, dtype=np.float32) if squares is None else squares
 
     def step(self, word: np.ndarray, one: np.ndarray, two: np.ndarray, rng: np.random.Generator, rate: float = RATE) -> None:
         """One step of noise-contrastive estimation; a batch shares its noise words."""
@@ -220,37 +228,70 @@ def _encoded(batch: pa.RecordBatch, index: dict[bytes, int], vocabulary: Vocabul
     return ids, words, place, np.array(starts, dtype=np.int64)
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary) -> Model:
-    """Learn from all training documents; tasks' parameters are averaged by their tokens."""
-    noise = vocabulary.noise()
-
+def training_pieces(docs: DataFrame, vocabulary: Vocabulary, shards: int, rounds: int) -> DataFrame:
+    """``(portion, tokens)``: outputs of the training texts, two tokens of context first; one partition for each shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, index, seen = Model(noise), vocabulary.index(), 0
-        rng = np.random.default_rng(11)
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                _, words, place, starts = _encoded(batch.slice(start, 1000), index, vocabulary, True)
-                if words:
-                    outputs = _outputs(words, place, vocabulary)
-                    model.learn(outputs, *_contexts(outputs, starts, vocabulary.output[vocabulary.end]), rng)
-                    seen += len(words)
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([(model.packed.astype(np.float64) * seen).tobytes()])], ["n", "sums"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, sums = 0, 0.0
-        for batch in batches:
-            for k, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                n, sums = n + k, sums + np.frombuffer(packed)
-        if n:
-            yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([sums.tobytes()])], ["n", "sums"])
-
-    schema = "n bigint, sums binary"
-    # However many tasks learn, eight sums reach the driver.
-    sums = docs.mapInArrow(run, schema).repartition(8).mapInArrow(add, schema).collect()
-    if not sums:
-        return Model(noise)
-    return Model(noise, sum(np.frombuffer(r[1]) for r in sums) / sum(r[0] for r in sums))
+        index, end = vocabulary.index(), vocabulary.output[vocabulary.end]
+        for batch in (b.slice(start, 1000) for b in batches for start in range(0, len(b), 1000)):
+            _, words, place, starts = _encoded(batch, index, vocabulary, True)
+            pieces = []
+            for text in np.split(_outputs(words, place, vocabulary), starts[1:]) if words else ():
+                text = np.concatenate([[end, end], text]).astype(np.uint16)
+                pieces += [text[k:k + PIECE + 2].tobytes() for k in range(0, len(text) - 2, PIECE)]
+            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary())], ["tokens"])
+
+    return (docs.mapInArrow(run, "tokens binary").withColumn("key", F.xxhash64("tokens"))
+            .repartitionById(shards, F.pmod("key", F.lit(shards)).cast("int"))
+            .withColumn("portion", F.pmod(F.shiftright("key", 32), F.lit(rounds)))
+            .sortWithinPartitions("portion", "key").select("portion", "tokens").checkpoint())
+
+
+def _positions(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token of the pieces with the tokens one and two before it."""
+    flat = np.frombuffer(b"".join(pieces.to_pylist()), dtype=np.uint16).astype(np.int64)
+    sizes = np.array([len(piece.as_buffer()) // 2 for piece in pieces])
+    starts = np.cumsum(sizes) - sizes
+    at = np.delete(np.arange(len(flat)), np.concatenate([starts, starts + 1]))
+    return flat[at], flat[at - 1], flat[at - 2]
+
+
+def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n, sums = 0, 0.0
+    for batch in batches:
+        for k, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            n, sums = n + k, sums + np.frombuffer(part)
+    if n:
+        yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([sums.tobytes()])], ["n", "sums"])
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary, shard_tokens: int = SHARD_TOKENS, rounds: int = ROUNDS) -> Model:
+    """Learn from all training documents, in rounds that start from the average of all shards."""
+    noise = vocabulary.noise()
+    model = Model(noise)
+    shards = max(1, math.ceil((vocabulary.tokens / shard_tokens) ** SHARD_GROWTH))
+    pieces = training_pieces(docs, vocabulary, shards, rounds)
+    for portion in range(rounds):
+        packed, squares = model.packed, model.squares
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, seen = Model(noise, packed.copy(), squares.copy()), 0
+            rng = np.random.default_rng([portion, TaskContext.get().partitionId()])
+            for batch in batches:
+                if len(batch):
+                    word, one, two = _positions(batch.column(0))
+                    own.learn(word, one, two, rng)
+                    seen += len(word)
+            if seen:
+                state = np.concatenate([own.packed, own.squares]).astype(np.float64) * seen
+                yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([state.tobytes()])], ["n", "sums"])
+
+        schema = "n bigint, sums binary"
+        learnt = pieces.where(F.col("portion") == portion).select("tokens").mapInArrow(run, schema)
+        if shards > 1:
+            learnt = learnt.repartition(math.isqrt(shards)).mapInArrow(_add, schema).repartition(1).mapInArrow(_add, schema)
+        for n, sums in learnt.collect():
+            model = Model(noise, *np.split((np.frombuffer(sums) / n).astype(np.float32), 2))
+    return model
 
 
 def score(docs: DataFrame) -> DataFrame:
