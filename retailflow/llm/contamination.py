@@ -10,17 +10,21 @@ at the edges of words don't count. One differing word breaks most shingles of a
 short part, so an item whose shingles as a whole are there is also found if
 either part stands there up to a few words.
 
-Weights are shares of an item's full score, so one threshold fits long and short
-items. A passage that holds 80% of an item's five-word shingles can miss only a
-few of its words and stays well above the threshold.
+Weights are shares of an item's full score. Each item has its own threshold: its
+full score less the most that the words can weigh which a passage may lack and
+still hold the item. So no item is lost before its words are compared, however its
+weight is spread. Items are indexed with others of about their length, and long
+texts query an index section by section, so time grows with the text.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -29,11 +33,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.words import lower_words, texts
+from retailflow.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
-MIN_SCORE = 0.5
 ITEMS_PER_INDEX = 20_000
+INDEX_CHARACTERS = 50_000_000
+SHORT_ITEM = 64  # words; each further index takes items up to eight times as long
 ITEMS_PER_BLOCK = 16
 K1, B = 1.2, 0.75
 SIGNS = string.punctuation.encode()
@@ -92,13 +98,30 @@ def holds(passage: list[bytes], question: list[bytes], answer: list[bytes], min_
         differing_words(part, passage) <= max(1, (1 - min_overlap) * len(part)) for part in (question, answer))
 
 
+def most_missing(part: list[bytes], weights: dict[bytes, float], min_overlap: float) -> float:
+    """No less than the words can weigh that are absent from a passage with ``min_overlap`` of the part's shingles.
+
+    An absent word takes all its shingles along, and a shingle has room for
+    ``SHINGLE_WORDS`` absent words at most.
+    """
+    width = min(SHINGLE_WORDS, len(part))
+    shingles = set(zip(*(part[i:] for i in range(width))))
+    spare = int(len(shingles) * (1 - min_overlap) + 1e-9)
+    taken = Counter(word for shingle in shingles for word in set(shingle))
+    room, weight = float(spare * width), 0.0
+    for word, n in sorted(taken.items(), key=lambda t: -weights[t[0]] / t[1]):
+        if n <= spare and room > 0:
+            weight += weights[word] * min(1.0, room / n)
+            room -= n
+    return weight
+
+
 class ItemIndex:
-    """An inverted index of up to ``ITEMS_PER_INDEX`` items."""
+    """An inverted index of items of at most ``longest`` words: ``(item_id, question, answer)``."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        parts = [(i, *question_and_answer(text)) for i, text in items]
-        parts = [p for p in parts if len(p[1]) + len(p[2]) >= SHINGLE_WORDS]
-        self.parts = parts
+    def __init__(self, parts: list[tuple[int, list[bytes], list[bytes]]], longest: int = SHORT_ITEM,
+                 min_overlap: float = MIN_OVERLAP):
+        self.parts, self.longest, self.min_overlap = parts, longest, min_overlap
         counts = [Counter(q + a) for _, q, a in parts]
         lengths = np.array([len(q) + len(a) for _, q, a in parts], dtype=float)
         self.lengths = lengths.astype(int)
@@ -112,6 +135,7 @@ class ItemIndex:
         weight = weight / np.bincount(item, weight)[item] if parts else weight
         self.item_terms = np.split(term, np.cumsum([len(c) for c in counts])[:-1]) if parts else []
         self.item_weights = np.split(weight, np.cumsum([len(c) for c in counts])[:-1]) if parts else []
+        self.thresholds = np.array([self._threshold(k) for k in range(len(parts))])
         order = np.lexsort((item, term))
         self.items, self.weights = item[order], weight[order]
         self.starts = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
@@ -124,91 +148,159 @@ class ItemIndex:
         self.block_starts = np.searchsorted(term[order][first], np.arange(len(self.terms) + 1))
         self.blocks = blocks
 
+    def _threshold(self, item: int) -> float:
+        """The least score of a passage that holds the item."""
+        _, question, answer = self.parts[item]
+        words = dict.fromkeys(question + answer)  # in the order of the item's terms
+        weights = dict(zip(words, self.item_weights[item].tolist()))
+        apart = sum(most_missing(part, weights, self.min_overlap) for part in (question, answer))
+        return 1 - max(apart, most_missing(question + answer, weights, self.min_overlap))
+
     @staticmethod
     def _ranges(starts: np.ndarray, terms: np.ndarray) -> np.ndarray:
         """Positions of the postings of all the terms, one after another."""
         sizes = starts[terms + 1] - starts[terms]
         return np.arange(sizes.sum()) + np.repeat(starts[terms] - np.cumsum(sizes) + sizes, sizes)
 
-    def retrieve(self, terms: np.ndarray, min_score: float) -> np.ndarray:
-        """Items whose score for these distinct terms reaches ``min_score``."""
+    def retrieve(self, terms: np.ndarray, min_score: np.ndarray | float) -> np.ndarray:
+        """Items whose score for these distinct terms reaches ``min_score``, one for all or one for each."""
+        if not len(terms):
+            return np.zeros(0, np.int64)
+        min_score = np.broadcast_to(min_score, len(self.parts)) - 1e-9
         at = self._ranges(self.block_starts, terms)
         bounds = np.bincount(self.block_of[at], self.block_max[at], self.blocks)
-        alive = bounds >= min_score - 1e-9
+        alive = bounds >= np.minimum.reduceat(min_score, np.arange(0, len(self.parts), ITEMS_PER_BLOCK))
         if not alive.any():
             return np.zeros(0, np.int64)
         at = self._ranges(self.starts, terms)
         at = at[alive[self.items[at] // ITEMS_PER_BLOCK]]
-        return np.flatnonzero(np.bincount(self.items[at], self.weights[at], len(self.parts)) >= min_score - 1e-9)
+        return np.flatnonzero(np.bincount(self.items[at], self.weights[at], len(self.parts)) >= min_score)
+
+    def _passages(self, item: int, ids: np.ndarray, start: int, stop: int) -> Iterator[tuple[float, int, int]]:
+        """``(score, from, to)`` of the item's passages that begin in a section and reach its threshold.
 
-    def _passages(self, item: int, ids: np.ndarray, min_score: float) -> Iterator[tuple[float, int, int]]:
-        """Passages of twice the item's length, half overlapping, that reach ``min_score``."""
-        step, terms = self.lengths[item], self.item_terms[item]
+        A passage begins at each multiple of the item's length and is somewhat
+        longer than two items, since words added to an item push its end away.
+        ``ids`` are the text's words from ``start`` on.
+        """
+        step, terms = int(self.lengths[item]), self.item_terms[item]
+        size = passage_words(step)
         order = np.argsort(terms)
         where = np.flatnonzero(np.isin(ids, terms))
-        place = order[np.searchsorted(terms, ids[where], sorter=order)]
-        # A word at position p lies in the passages that start at its own step and at the one before.
-        passage = np.concatenate([where // step, np.maximum(where // step - 1, 0)])
-        pairs = np.unique(passage * len(terms) + np.tile(place, 2))
-        scores = np.bincount(pairs // len(terms), self.item_weights[item][pairs % len(terms)])
-        for p in np.flatnonzero(scores >= min_score - 1e-9):
-            # Words added to an item may push its end out of its passage.
-            yield float(scores[p]), int(p * step), int((p + 2) * step + step // 4 + 1)
-
-    def matches(self, text: bytes, min_score: float, min_overlap: float) -> Iterator[tuple[int, float, float, float]]:
-        """``(item_id, score, question overlap, answer overlap)`` of the items that a text holds."""
-        words = plain_words(text)
+        place = np.tile(order[np.searchsorted(terms, ids[where], sorter=order)], 3)
+        where = np.tile(where + start, 3)
+        passage = where // step - np.repeat([0, 1, 2], len(where) // 3)
+        inside = (passage * step >= start) & (passage * step < stop) & (where < passage * step + size)
+        pairs = np.unique(passage[inside] * len(terms) + place[inside])
+        numbers, first = np.unique(pairs // len(terms), return_index=True)
+        scores = np.add.reduceat(self.item_weights[item][pairs % len(terms)], first) if len(pairs) else ()
+        for p, score in zip(numbers.tolist(), scores):
+            if score >= self.thresholds[item] - 1e-9:
+                yield float(score), p * step, p * step + size
+
+    def matches(self, words: list[bytes]) -> Iterator[tuple[int, float, float, float]]:
+        """``(item_id, score, question overlap, answer overlap)`` of the items that a text's words hold."""
         ids = np.fromiter(map(self.terms.get, words, repeat(-1)), dtype=np.int64, count=len(words))
-        seen = np.unique(ids)
-        for item in self.retrieve(seen[seen >= 0], min_score):
-            item_id, question, answer = self.parts[item]
-            passages = [(score, words[a:b]) for score, a, b in self._passages(item, ids, min_score)]
-            found = [(score, overlap(question, passage), overlap(answer, passage))
-                     for score, passage in passages if holds(passage, question, answer, min_overlap)]
-            if found:
-                yield (item_id, *max(found))
-
-
-def _indexes(benchmark: DataFrame) -> list[ItemIndex]:
-    """Indexes of a bounded number of items each, together all items. Tasks carry them along."""
+        section, best = 8 * self.longest, {}
+        for start in range(0, len(words), section):
+            part = ids[start:start + section + passage_words(self.longest)]
+            seen = np.unique(part)
+            for item in self.retrieve(seen[seen >= 0], self.thresholds).tolist():
+                _, question, answer = self.parts[item]
+                for score, a, b in self._passages(item, part, start, start + section):
+                    passage = words[a:b]
+                    if holds(passage, question, answer, self.min_overlap):
+                        found = score, overlap(question, passage), overlap(answer, passage)
+                        best[item] = max(found, best.get(item, found))
+        for item, found in best.items():
+            yield (self.parts[item][0], *found)
+
+
+def passage_words(item_words: int) -> int:
+    return 2 * item_words + item_words // 4 + 1
+
+
+def build_indexes(items: list[tuple[int, str]], min_overlap: float = MIN_OVERLAP) -> list[ItemIndex]:
+    """One index for each range of lengths.
+
+    An item shorter than a shingle is one run of words, without an answer of its own.
+    """
+    ranges: dict[int, list] = {}
+    for item_id, text in items:
+        question, answer = question_and_answer(text)
+        if len(question) + len(answer) < SHINGLE_WORDS:
+            question, answer = question + answer, []
+        longest = SHORT_ITEM
+        while longest < len(question) + len(answer):
+            longest *= 8
+        if question or answer:
+            ranges.setdefault(longest, []).append((item_id, question, answer))
+    return [ItemIndex(parts, longest, min_overlap) for longest, parts in sorted(ranges.items())]
+
+
+def _item_sets(benchmark: DataFrame) -> tuple[int, Iterator[list[tuple[int, str]]]]:
+    """The number of sets that the items form, and each set when its turn comes.
+
+    A set is bounded in items and characters, so the driver and each task hold
+    one bounded index however large the benchmark is.
+    """
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where(
         F.col("text").isNotNull()).distinct()
-    parts = max(1, -(-items.count() // (ITEMS_PER_INDEX // 2)))  # hashing fills them unevenly
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    return [ItemIndex(sorted((tuple(r) for r in items.where(part == k).collect()),
-                             key=lambda r: (r[0] is None, r[0] or 0, r[1]))) for k in range(parts)]
+    rows, characters = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    # Hashing fills sets unevenly, so they are planned half full.
+    sets = max(1, math.ceil(2 * rows / ITEMS_PER_INDEX), math.ceil(2 * characters / INDEX_CHARACTERS))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(sets))
+    return sets, (sorted((tuple(r) for r in items.where(part == k).collect()), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+                  for k in range(sets))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE,
-                      min_overlap: float = MIN_OVERLAP) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """One row for each document and the benchmark item that it holds.
 
     Question and answer must both reach ``min_overlap``, or the whole item must
-    and each of them lacks a few words at most. Null and empty texts match nothing, items shorter than a shingle are left out, repeated items
-    count once and rows that repeat a document each get their rows.
+    and each of them lacks a few words at most. An item of fewer than five words
+    must stand there word for word. Null and empty texts match nothing, repeated
+    items count once, and rows that repeat a document each get their rows. A
+    benchmark of several sets of items takes one pass over the documents for each.
     """
-    indexes = _indexes(benchmark)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(doc_id, *match) for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch.column(1)))
-                    for index in indexes for match in index.matches(text, min_score, min_overlap)]
-            columns = list(zip(*rows)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), *[pa.float64()] * 3))],
-                ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text")).mapInArrow(run, SCHEMA)
-
-
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE,
-                      min_overlap: float = MIN_OVERLAP) -> DataFrame:
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text"))
+    sets, items = _item_sets(benchmark)
+
+    def find(indexes: list[ItemIndex]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = []
+                for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
+                    words = plain_words(text)
+                    rows += [(doc_id, *match) for index in indexes for match in index.matches(words)]
+                columns = list(zip(*rows)) or [[]] * 5
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), *[pa.float64()] * 3))],
+                    ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
+
+        return docs.mapInArrow(run, SCHEMA)
+
+    if sets == 1:
+        return find(build_indexes(next(items), min_overlap))
+    checkpoint_dir(docs.sparkSession)
+    return reduce(DataFrame.union, (find(build_indexes(part, min_overlap)).checkpoint() for part in items))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    indexes = _indexes(benchmark)
-
-    @F.arrow_udf("boolean")
-    def clean(column: pa.Array) -> pa.Array:
-        return pa.array([not any(True for index in indexes for _ in index.matches(text, min_score, min_overlap))
-                         for text in texts(column)], pa.bool_())
-
-    return docs.where(clean("text"))
+    sets, items = _item_sets(benchmark)
+
+    def clean(indexes: list[ItemIndex]):
+        @F.arrow_udf("boolean")
+        def run(column: pa.Array) -> pa.Array:
+            every = map(plain_words, texts(column))
+            return pa.array([not any(True for index in indexes for _ in index.matches(words)) for words in every], pa.bool_())
+
+        return run("text")
+
+    if sets == 1:
+        return docs.where(clean(build_indexes(next(items), min_overlap)))
+    checkpoint_dir(docs.sparkSession)
+    for part in items:
+        docs = docs.where(clean(build_indexes(part, min_overlap))).checkpoint()
+    return docs

@@ -92,13 +92,56 @@ def test_block_maxima_skip_no_item():
     rng = np.random.default_rng(1)
     words = [f"w{i}" for i in range(300)]
     items = [(i, " ".join(rng.choice(words, 12))) for i in range(100)]
-    index = contamination.ItemIndex(items)
+    index, = contamination.build_indexes(items)
     for _ in range(200):
         terms = np.unique(rng.integers(0, len(index.terms), 120))
         scores = [sum(w for t, w in zip(index.item_terms[i], index.item_weights[i]) if t in set(terms)) for i in range(100)]
         assert index.retrieve(terms, 0.5).tolist() == [i for i, s in enumerate(scores) if s >= 0.5 - 1e-9]
 
 
+def _held_items(words, index):
+    """All items of an index that some passage holds, without any search by weight."""
+    return sorted(item_id for item_id, q, a in index.parts if any(
+        contamination.holds(words[k:k + contamination.passage_words(len(q + a))], q, a, 0.8) for k in range(0, len(words), len(q + a))))
+
+
+def test_search_equals_comparing_every_item_with_every_passage():
+    rng = np.random.default_rng(5)
+    common, rare = [f"c{i}" for i in range(12)], [f"r{i}" for i in range(400)]
+    # Questions that differ in one or two rare words, very short items and a long one.
+    stem = "what is the name of the person who in the year given wrote the book about"
+    items = [(i, f"{stem} {rare[i]} at last? It was {' '.join(rng.choice(rare, i % 5 + 1))}.") for i in range(60)]
+    items += [(100 + i, " ".join(rng.choice(common, i % 12 + 1))) for i in range(36)] + [(200, " ".join(rng.choice(rare, 150))), (201, "")]
+    indexes = contamination.build_indexes(items)
+    assert [len(i.parts) for i in indexes] == [96, 1]
+    found = 0
+    for _ in range(150):
+        words = []
+        for _ in range(rng.integers(1, 8)):
+            words += rng.choice(common + rare, rng.integers(0, 200)).tolist()
+            copy = items[rng.integers(len(items))][1].split()
+            for _ in range(rng.integers(0, 1 + len(copy) // 6 + 1)):
+                if copy:
+                    copy[rng.integers(len(copy))] = "other"
+            words += copy
+        words = contamination.plain_words(" ".join(words).encode())
+        for index in indexes:
+            got = sorted(m[0] for m in index.matches(words))
+            assert got == _held_items(words, index)
+            found += len(got)
+    assert found > 500
+
+
+def test_a_benchmark_of_several_sets_gives_the_same_matches(frame, monkeypatch):
+    items = frame([(i, f"item{i} asks for one thing and gets reply{i}") for i in range(30)] + [(99, "plain words")], "item_id long, text string")
+    docs = frame([(i, f"x item{i} asks for one thing and gets reply{i} y") for i in range(0, 40, 3)] + [(50, "Plain words."), (51, "words plain")],
+                 "doc_id long, text string")
+    monkeypatch.setattr(contamination, "ITEMS_PER_INDEX", 20)
+    found = contamination.benchmark_matches(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(0, 30, 3)] + [(50, 99)]
+    assert sorted(r.doc_id for r in contamination.without_benchmark(docs, items).collect()) == [30, 33, 36, 39, 51]
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.integers(0, 3), max_size=40), st.integers(1, 7))
 def test_token_counts_across_blocks(spark, tokens, size):
@@ -138,3 +181,12 @@ def test_model_probabilities_add_up_to_one():
     model = language_model.Model(np.log(np.full(20, 0.05)))
     first, second, normaliser = model.tables()
     assert np.allclose(np.exp(first[3] + second[7] - normaliser[3, 7]).sum(), 1)
+
+
+def test_what_the_model_learns_does_not_depend_on_tasks(frame):
+    rng = np.random.default_rng(2)
+    docs = frame([(i, " ".join(rng.choice([f"w{k}" for k in range(50)], 80))) for i in range(300)] + [(400, "long " * 9000)],
+                 "doc_id long, text string")
+    vocabulary = language_model.Vocabulary.collect(language_model.count_tokens(docs))
+    few, many = (language_model.train(docs.repartition(n), vocabulary, shard_tokens=4000, rounds=2).packed for n in (1, 9))
+    assert np.allclose(few, many, atol=1e-5) and not np.allclose(few, language_model.Model(vocabulary.noise()).packed, atol=0.01)
