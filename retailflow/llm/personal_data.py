@@ -1,8 +1,9 @@
 """Find personal data: email addresses, IP addresses, card and phone numbers.
 
 Patterns find the fields that are written out in full. A skip-chain conditional
-random field then adds those that only the rest of the document gives away, such
-as a phone number whose country code is missing the second time.
+random field then adds those that only their surroundings give away, such as a
+phone number without its country code that follows a word like "call", or one that
+stands elsewhere in the document in full.
 
 The field's nodes are the words that hold a digit or an ``@``. Neighbouring nodes
 share a chain potential. Nodes that repeat or resemble each other (the same last
@@ -12,6 +13,11 @@ one if none is covered, so the number of edges stays in proportion to the text a
 the label of a full field reaches every repeat directly, without fading on the way.
 Covered nodes keep their label, and loopy belief propagation carries it along the
 edges until the beliefs settle.
+
+What a word itself says is learnt from words that no pattern covers, since only
+those are in question. Phone numbers of the corpus serve as examples: they are put
+back without their country codes, and as many made-up numbers of the same form are
+put at other places. So the form alone decides nothing, and the words around it do.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +41,11 @@ CERTAIN = 1e9  # for covered nodes; more than all their repeats together can say
 SETTLED = 1e-4
 MOST_STEPS = 500  # loops may swing for ever
 SHAPES = 512
+NEIGHBOURS = 4096  # hash values of the words around a node
+NEAR = 64  # characters on each side in which these words are sought
+FEATURES = 5
+TRAINING_CHARACTERS = 20_000  # longer texts aren't used for training, so that the sample stays bounded
+TEXTS = 1000  # searched together
 CHAIN, SAME, SIMILAR = 0, 1, 2
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -43,6 +55,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CUE = re.compile(r"[0-9@]")
 SPACE = re.compile(r"[ \t-\r]")
+OTHER_DIGITS = str.maketrans("0123456789", "3456789012")
 EDGE_SIGNS = ".,;:!?\"'()[]{}<>"
 
 
@@ -116,12 +129,13 @@ class Graph:
             stop = stop.start() if stop else len(text)
             while first < len(known) and known[first][2] <= start:
                 first += 1
-            label = next((k + 1 for k, a, b in known[first:first + 4] if a < stop and b > start), 0)
+            inside = takewhile(lambda s: s[1] < stop, islice(known, first, None))
+            label = next((k + 1 for k, _, b in inside if b > start), 0)
             node = len(self.labels)
             word = text[start:stop]
             self.spans.append((document, start, stop))
             self.labels.append(label)
-            self.features.append(_features(word, label > 0))
+            self.features.append(_features(word, text[max(0, start - NEAR):start].split(), text[stop:stop + NEAR].split()))
             if before == node - 1 and node and text[end:start].isspace():
                 self.edges.append((before, node, CHAIN))
             for key in _keys(word):
@@ -132,10 +146,46 @@ class Graph:
             self.edges += [(a, b, key[0]) for a, b in _links(nodes, self.labels)]
 
 
-def _features(word: str, covered: bool) -> tuple[int, int, int]:
-    """The word's outline, its number of digits, and whether a pattern covers it."""
-    outline = re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]", "d", word.strip(EDGE_SIGNS)[:40]))
-    return 32 + zlib.crc32(outline.encode()) % SHAPES, min(len(_digits(word)), 29), 30 + covered
+def _features(word: str, before: list[str], after: list[str]) -> tuple[int, ...]:
+    """The word's number of digits and outline, and the two words before and the one after it."""
+    outline = re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]", "d", word.strip(EDGE_SIGNS)))
+    near = [*([""] * 2 + before)[-2:], after[0] if after else ""]
+    near = [zlib.crc32(w.strip(EDGE_SIGNS).lower().encode("utf-8", "replace")) % NEIGHBOURS + k * NEIGHBOURS for k, w in enumerate(near)]
+    return min(len(_digits(word)), 31), 32 + zlib.crc32(outline.encode("utf-8", "replace")) % SHAPES, *(32 + SHAPES + k for k in near)
+
+
+def shortened_phones(text: str, known: list[tuple[int, int, int]]) -> tuple[str, list[tuple[int, int]], list[tuple[int, int]]]:
+    """The text with phone numbers cut short and made-up ones of their form elsewhere, and where both are."""
+    changes = []
+    for kind, start, end in known:
+        if KINDS[kind] == "phone":
+            rest = text[start:end].partition(" ")[2] or text[start + 2:end]
+            if zlib.crc32(rest.encode()) % 2:  # half of them without their area code too
+                rest = rest.partition(" ")[2] or rest
+            changes.append((start, end, rest, True))
+            place = text.find(" ", (start + len(text) // 2) % len(text))
+            if place >= 0 and not any(a <= place < b for _, a, b in known):
+                changes.append((place, place, " " + rest.translate(OTHER_DIGITS), False))
+    parts, size, end, places = [], 0, 0, ([], [])
+    for start, stop, new, real in sorted(changes):
+        if start >= end:
+            parts += [text[end:start], new]
+            size += start - end + len(new)
+            places[not real].append((size - len(new.lstrip()), size))
+            end = stop
+    return "".join(parts) + text[end:], *places
+
+
+def examples(text: str) -> tuple[Graph, list[bool]]:
+    """A text's nodes with those of its shortened numbers, and which of them teach what a word says."""
+    graph, known = Graph(), pattern_spans(text)
+    graph.add(0, text, known)
+    teaches = [label == 0 for label in graph.labels]
+    short, real, made_up = shortened_phones(text, known)
+    if real:
+        graph.add(1, short, [(KINDS.index("phone"), *place) for place in real] + pattern_spans(short))
+        teaches += [any(a < end and b > start for a, b in real + made_up) for _, start, end in graph.spans[len(teaches):]]
+    return graph, teaches
 
 
 def _keys(word: str) -> list[tuple[int, str]]:
@@ -169,15 +219,15 @@ def _gather(at: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.bincount(at, values[:, k], n) for k in range(values.shape[1])], axis=1)
 
 
-def train(labels: np.ndarray, features: np.ndarray, edges: np.ndarray, steps: int = 300) -> Model:
-    """Fit the potentials by pseudo-likelihood to the labels that the patterns give.
+def train(labels: np.ndarray, features: np.ndarray, edges: np.ndarray, teaches: np.ndarray, steps: int = 300) -> Model:
+    """Fit the potentials by pseudo-likelihood to the labels of the nodes that teach.
 
     The skip strengths start from, and are drawn to, clear agreement, since few
     documents repeat a field. A word that no pattern covers but that resembles a
     known field has no certain label, and nothing is learnt from it.
     """
     n = len(KINDS) + 1
-    model = Model(np.zeros((32 + SHAPES, n)), np.zeros((n, n)), np.array([0.0, 9.0, 7.0]))
+    model = Model(np.zeros((32 + SHAPES + 3 * NEIGHBOURS, n)), np.zeros((n, n)), np.array([0.0, 9.0, 7.0]))
     if not len(labels):
         return model
     unsure = np.zeros(len(labels), dtype=bool)
@@ -188,11 +238,15 @@ def train(labels: np.ndarray, features: np.ndarray, edges: np.ndarray, steps: in
     one = np.eye(n)[labels]
     a, b, kind = np.concatenate([edges, edges[:, [1, 0, 2]]]).T if len(edges) else np.zeros((3, 0), np.int64)
     chain = kind == CHAIN
+    # Ordinary numbers and fields count alike in all, however rare fields are.
+    weight = np.zeros(len(labels))
+    for group in (labels == 0, labels > 0):
+        group = group & teaches & ~unsure
+        weight[group] = 0.5 / max(group.sum(), 1)
     for _ in range(steps):
         score = model.words[features].sum(axis=1)
         score += _gather(a, np.where(chain[:, None], model.chain[labels[b]], model.skip[kind][:, None] * one[b]), len(labels))
-        slope = (one - _softmax(score)) / len(labels)
-        slope[unsure] = 0
+        slope = (one - _softmax(score)) * weight[:, None]
         rate = 8.0
         for column in features.T:
             model.words += rate * _gather(column, slope, len(model.words))
@@ -237,10 +291,11 @@ def _complete(kind: int, value: str) -> bool:
 def find(texts: list[str], model: Model, min_probability: float = MIN_PROBABILITY
          ) -> list[tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]]:
     """For each text the spans of the patterns, and all spans with those that the model adds."""
+    if len(texts) > TEXTS:
+        return [found for k in range(0, len(texts), TEXTS) for found in find(texts[k:k + TEXTS], model, min_probability)]
     graph, known = Graph(), [pattern_spans(t) for t in texts]
     for k, (text, spans) in enumerate(zip(texts, known)):
-        if spans:  # without a known field there is nothing for a word to agree with
-            graph.add(k, text, spans)
+        graph.add(k, text, spans)
     found = [list(spans) for spans in known]
     if graph.labels:
         p = beliefs(model, graph)
@@ -263,32 +318,34 @@ def find(texts: list[str], model: Model, min_probability: float = MIN_PROBABILIT
 
 
 def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Train on the documents whose ids hash lowest, ``rows`` at most."""
+    """Train on the documents whose ids hash lowest, ``rows`` at most, none over ``TRAINING_CHARACTERS`` long."""
+    docs = docs.where(F.length("text") <= TRAINING_CHARACTERS)
     ids = [r[0] for r in docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).collect()]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text in batch.column(0).to_pylist():
-                graph = Graph()
-                graph.add(0, text or "", pattern_spans(text or ""))
+                graph, teaches = examples(text)
                 if graph.labels:
-                    out.append((graph.labels, [x for f in graph.features for x in f], [x for e in graph.edges for x in e]))
-            columns = list(zip(*out)) or [[]] * 3
+                    out.append((graph.labels, [x for f in graph.features for x in f], [x for e in graph.edges for x in e],
+                                list(map(int, teaches))))
+            columns = list(zip(*out)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.list_(pa.int64())) for c in columns],
-                                             ["labels", "features", "edges"])
+                                             ["labels", "features", "edges", "teaches"])
 
     sample = docs.where(F.col("doc_id").isin(ids)).select("text").mapInArrow(
-        encode, "labels array<bigint>, features array<bigint>, edges array<bigint>").collect()
+        encode, "labels array<bigint>, features array<bigint>, edges array<bigint>, teaches array<bigint>").collect()
     sample.sort()  # the fit doesn't depend on the order in which tasks end
-    labels, features, edges, n = [], [], [], 0
+    labels, features, edges, teaches, n = [], [], [], [], 0
     for r in sample:
         edges += [np.array(r["edges"], dtype=np.int64).reshape(-1, 3) + [n, n, 0]]
         labels += r["labels"]
         features += r["features"]
+        teaches += r["teaches"]
         n = len(labels)
-    return train(np.array(labels, dtype=np.int64), np.array(features, dtype=np.int64).reshape(-1, 3),
-                 np.concatenate(edges) if edges else np.zeros((0, 3), np.int64))
+    return train(np.array(labels, dtype=np.int64), np.array(features, dtype=np.int64).reshape(-1, FEATURES),
+                 np.concatenate(edges) if edges else np.zeros((0, 3), np.int64), np.array(teaches, dtype=bool))
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:

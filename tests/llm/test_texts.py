@@ -1,5 +1,6 @@
 """Personal data, benchmark items, token counts and language-model scores."""
 
+import itertools
 import math
 import re
 import zlib
@@ -59,6 +60,44 @@ def test_redaction_keeps_other_text_and_columns(frame):
     assert got[3].text is None and got[5].text == ROWS[4][1] and got[1].spans == "x"
 
 
+def test_a_number_that_never_appears_in_full_is_found_by_its_surroundings(frame):
+    rng = np.random.default_rng(4)
+    words = [f"{a}{b}" for a in ("ba", "ko", "mi", "ru", "te") for b in ("la", "ne", "so", "vi", "du")]
+
+    def text(cue, number):
+        return " ".join([*rng.choice(words, 15), cue, number, *rng.choice(words, 15)])
+
+    def digits():
+        return f"555-{rng.integers(1000, 9999)}"
+
+    docs = [(i, text(("call", "phone", "telephone")[i % 3], f"+1 ({rng.integers(100, 999)}) {digits()}")) for i in range(300)]
+    docs += [(300 + i, text(("in", "sold")[i % 2], str(rng.integers(1900, 2100)))) for i in range(300)]
+    asked = [(1000 + i, text("Call", digits())) for i in range(20)] + [(2000 + i, text("sold", digits())) for i in range(20)]
+    model = personal_data.fit(frame(docs, "doc_id long, text string"))
+    got = {r.doc_id: r for r in personal_data.personal_data(frame(docs + asked, "doc_id long, text string"), model).collect()}
+    where = {i: f"phone:{t.index('555-')}:{t.index('555-') + 8}" for i, t in asked}
+    assert sum(got[i].spans == where[i] for i in range(1000, 1020)) >= 19
+    assert all(got[i].spans == "" for i in [*range(300, 600), *range(2000, 2020)])
+
+
+def test_beliefs_equal_sums_over_all_labellings_of_a_tree():
+    rng = np.random.default_rng(6)
+    n = len(personal_data.KINDS) + 1
+    model = personal_data.Model(rng.normal(size=(40, n)), rng.normal(size=(n, n)), np.array([0.0, 1.5, 0.7]))
+    model.chain = (model.chain + model.chain.T) / 2
+    graph = personal_data.Graph(labels=[0, 0, 2, 0, 0], features=[tuple(rng.integers(0, 40, 5)) for _ in range(5)],
+                                edges=[(0, 1, 0), (1, 2, 1), (1, 3, 2), (3, 4, 0)])
+    score = model.words[np.array(graph.features)].sum(axis=1)
+    sums = np.zeros((5, n))
+    for labels in itertools.product(range(n), repeat=5):
+        if labels[2] == 2:
+            weight = sum(score[k, label] for k, label in enumerate(labels) if k != 2)
+            for a, b, kind in graph.edges:
+                weight += model.chain[labels[a], labels[b]] if kind == 0 else model.skip[kind] * (labels[a] == labels[b])
+            sums[range(5), labels] += np.exp(weight)
+    assert np.allclose(personal_data.beliefs(model, graph), sums / sums.sum(axis=1, keepdims=True), atol=1e-3)
+
+
 ITEMS = [(1, "Which river flows through the old town of Example? The wide blue river Sample flows there."),
          (2, "one two three four five six seven eight nine ten"), (3, None), (4, "too short"),
          (2, "one two three four five six seven eight nine ten")]
