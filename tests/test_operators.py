@@ -155,3 +155,9 @@ def test_positions_keep_every_row_of_a_large_table(spark):
     row = got.withColumn("want", F.row_number().over(exact)).agg(
         F.count(F.lit(1)), F.countDistinct("id"), F.count_if(F.col("want") != F.col("position")), F.min("n"), F.max("n")).first()
     assert tuple(row) == (n, n, 0, n // 3, n // 3)
+
+
+def test_repeats_are_dropped_before_the_shuffle_and_rows_sent_once(spark):
+    df = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").cast("string").alias("s"))
+    plan = keep_one(df, ["k"], [desc("s")])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2 and "translate" not in plan
