@@ -7,9 +7,10 @@ from decimal import Decimal
 import numpy as np
 from pyspark.sql import functions as F
 
+from retailflow.operators.upsert import latest_changes
 from retailflow.plans import summary
 from retailflow.session import checkpoint_dir
-from retailflow.sources.store import TableStore
+from retailflow.sources.store import PART, TableStore
 
 
 def _store(spark):
@@ -57,6 +58,26 @@ def test_keep_existing_ignores_known_keys(spark):
     assert [(r.k, r._change_type) for r in changes.collect()] == [("b", "insert")]
 
 
+def test_versions_of_a_key_compete_only_between_batches(spark):
+    log = spark.createDataFrame([("a", 1, "insert", 0), ("b", 1, "insert", 0), ("a", 1, "update_preimage", 1), ("a", 2, "update_postimage", 1)],
+                                "k string, v int, _change_type string, _batch_id bigint")
+    latest, as_logged = latest_changes(log, ["k"])
+    assert {r.k: r.v for r in latest.collect()} == {"a": 2, "b": 1} and not as_logged
+    one, as_logged = latest_changes(log.where("_batch_id = 1"), ["k"])
+    assert [(r.k, r.v) for r in one.collect()] == [("a", 2)] and as_logged
+    assert "Exchange" not in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_that_lie_by_partition_are_stored_without_a_shuffle(spark):
+    store = _store(spark)
+    silver = store.replace("silver", _rows(spark, [(f"k{i}", f"m{i % 5}", i) for i in range(100)]), F.col("m"))
+    written = store._by_part(silver.withColumn(PART, F.col("m")), laid_out=True)
+    assert "Exchange" not in written._jdf.queryExecution().executedPlan().toString()
+    gold = store.replace("gold", silver, F.col("m"), laid_out=True)
+    assert sorted(gold.collect()) == sorted(silver.collect())
+    assert store.read_raw("gold").where(F.col(PART) != F.col("m")).count() == 0
+
+
 def _items(spark, rows):
     return spark.createDataFrame(
         [(d, int(d.strftime("%Y%m%d")), cur, q, Decimal(g), Decimal(g), Decimal("0"), Decimal("0"))
