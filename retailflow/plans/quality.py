@@ -188,8 +188,9 @@ def quality_scorecard_by_file(bronze_items: DataFrame) -> DataFrame:
         F.count_if(F.col("customer_id").isNull() | F.col("product_id").isNull())
         .alias("missing_ref_rows"),
     )
-    survivors = keep_one(bronze_items, facts.ORDER_ITEM_KEYS,
-                         facts.order_item_survivor_order("first"))
+    # Landing time and file come first in the survivor order, so they alone tell the survivor's file.
+    survivors = keep_one(bronze_items.select(*facts.ORDER_ITEM_KEYS, "arrival", "source_file"), facts.ORDER_ITEM_KEYS,
+                         facts.order_item_survivor_order("first")[:2])
     kept = survivors.groupBy("source_file").agg(F.count(F.lit(1)).alias("_kept"))
     joined = per_file.join(kept, "source_file", "left")
     return joined.select(
