@@ -62,7 +62,7 @@ def full_refresh(spark: SparkSession, data_dir: str, store: TableStore) -> DataF
         gold_rows = to_gold(store.read(f"slv_{feed}"))
         store.upsert(f"gld_fact_{feed}", gold_rows, gold_keys, 0,
                      month_partition("transaction_date" if feed == "order_items"
-                                     else "order_date"))
+                                     else "order_date"), laid_out=True)
         written.append(f"gld_fact_{feed}")
 
     store.write_clustered("gld_fact_daily_orders_summary",
