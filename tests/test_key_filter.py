@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from retailflow.operators import key_filter
+from retailflow.operators.dedupe import desc
 from retailflow.session import checkpoint_dir
 from retailflow.sources.store import PART, TableStore
 
@@ -63,3 +64,22 @@ def test_a_month_has_few_files_however_many_tasks_write(spark):
             spark.conf.set(key, value)
     files = store.read_raw("t").groupBy(PART).agg(F.count_distinct("_metadata.file_path").alias("files"))
     assert files.agg(F.max("files")).first()[0] <= 2
+
+
+def test_a_later_upsert_computes_its_batch_once(spark):
+    store = TableStore(spark, f"{checkpoint_dir(spark)}/tests/{uuid.uuid4().hex}")
+    store.upsert("t", _rows(spark, 0, 100), ["k", "n"], 0, _month())
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(key):
+        computed.add(1)
+        return key
+
+    # Stored rows of even months win over the new ones.
+    batch = _rows(spark, 90, 120).withColumn("k", F.udf(seen, "string")("k")).withColumn(
+        "v", F.when(F.col("month") % 2 == 0, -1).otherwise(1000).cast("bigint"))
+    changes = store.upsert("t", batch, ["k", "n"], 1, _month(), survivor=[desc("v")])
+    assert computed.value == 30
+    assert dict(changes.groupBy("_change_type").count().collect()) == {"insert": 20, "update_preimage": 5, "update_postimage": 5}
+    table = store.read("t")
+    assert table.count() == 120 and table.where("v = 1000").count() == 15 and table.where("v = -1").count() == 10
