@@ -58,6 +58,25 @@ def test_keep_existing_ignores_known_keys(spark):
     assert [(r.k, r._change_type) for r in changes.collect()] == [("b", "insert")]
 
 
+def test_a_table_follows_the_change_sets_of_another(spark):
+    """With the same result as a search for its keys, in far fewer jobs; and it can be searched again afterwards."""
+    store, part, jobs = _store(spark), F.col("m"), {}
+    batches = [[("a", "m1", 1), ("b", "m1", 2), (None, "m2", 3), ("d", "m3", 4)], [("a", "m2", 10), ("c", "m1", 4), ("d", "m1", 5)], [("a", "m3", 6)]]
+    for n, rows in enumerate(batches):
+        for name, options in (("leader", {}), ("follower", {"logged": n < 2})):
+            batch = _rows(spark, rows)
+            if options.get("logged"):
+                batch = spark.read.parquet(store.changes_path("leader", n)).select("k", "m", "v", "_change_type")
+            group = f"{name}-{uuid.uuid4().hex}"
+            spark.sparkContext.setJobGroup(group, name)
+            store.upsert(name, batch, ["k"], n, part, **options)
+            jobs[name, n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        assert sorted(store.read("follower").collect(), key=str) == sorted(store.read("leader").collect(), key=str)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.k: (r.m, r.v) for r in store.read("follower").collect()} == {"a": ("m3", 6), "b": ("m1", 2), "c": ("m1", 4), "d": ("m1", 5), None: ("m2", 3)}
+    assert 0 < jobs["follower", 1] <= 0.6 * jobs["leader", 1]
+
+
 def test_versions_of_a_key_compete_only_between_batches(spark):
     log = spark.createDataFrame([("a", 1, "insert", 0), ("b", 1, "insert", 0), ("a", 1, "update_preimage", 1), ("a", 2, "update_postimage", 1)],
                                 "k string, v int, _change_type string, _batch_id bigint")
