@@ -73,6 +73,23 @@ def test_latest_return_wins_across_runs_in_either_order(spark):
     assert (row.reason, row.return_days, row.is_late_return) == ("LATE ONE", 19, 1)
 
 
+def test_exact_summary_adds_only_the_groups_that_a_run_touches(spark):
+    chain, landing = _chain(spark, keep="last")
+    folder, table = landing["order_items"], "gold_fact_daily_orders_exact"
+    runs = [[_item("O1", "1", "1", "10.00"), _item("O2", "1", "1", "5.00", "2024-02-01"), _item("O3", "1", "1", "7.00", "2023-01-05")],
+            [_item("O1", "1", "3", "10.00", "2024-02-01")], []]
+    for run, rows in enumerate(runs, 1):
+        if rows:
+            _land(spark, folder, ORDER_ITEMS, f"i{run}.parquet", rows, DAY + dt.timedelta(days=run))
+        chain.ingest("order_items", folder)
+        chain.refine("order_items")
+        chain.propagate("order_items")
+        got = {r.date_id: (str(r.total_amount), r.last_changed_run) for r in chain.correct_summary(run).collect()}
+    assert got == {20240201: ("35.00", 2), 20230105: ("7.00", 1)}
+    written = {(r._batch, r.date_id) for r in chain.store.read_raw(table).collect()}
+    assert written == {(0, 20240301), (0, 20240201), (0, 20230105), (1, 20240301), (1, 20240201)}
+
+
 def test_last_wins_correction_reaches_gold(spark):
     chain, landing = _chain(spark, keep="last")
     feeds = {"order_items": landing["order_items"]}
