@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from retailflow.functions import amounts as a
 from retailflow.functions import parsing as p
 from retailflow.plans import facts, summary
+from retailflow.session import bounded_reads
 from retailflow.sources.bronze import ORDER_ITEMS_BRONZE, type_with_rescue
 from retailflow.sources.store import TableStore, month_partition
 from retailflow.streaming.ingest import DEFAULT_MAX_FILES, read_landing_stream
@@ -31,10 +32,11 @@ LATENESS_LIMIT_HOURS = 48
 log = logging.getLogger(__name__)
 
 
-def _drain(stream_writer, checkpoint: str) -> None:
-    query = (stream_writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def _drain(spark: SparkSession, stream_writer, checkpoint: str) -> None:
+    with bounded_reads(spark):
+        query = (stream_writer.option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
 
 
 # Daily sales -------------------------------------------------------------------
@@ -60,7 +62,7 @@ def run_daily_sales(spark: SparkSession, landing_dir: str, root: str,
         store.append("summary_deltas", summary.daily_totals(new_lines), batch_id)
 
     stream = read_landing_stream(spark, landing_dir, "order_items", max_files)
-    _drain(stream.writeStream.foreachBatch(apply), f"{root.rstrip('/')}/checkpoints/daily_sales")
+    _drain(spark, stream.writeStream.foreachBatch(apply), f"{root.rstrip('/')}/checkpoints/daily_sales")
     return summary_from_deltas(store.read("summary_deltas"))
 
 
@@ -103,7 +105,7 @@ def run_first_orders(spark: SparkSession, landing_dir: str, root: str,
         store.append("order_sightings", order_sightings(batch), batch_id)
 
     stream = read_landing_stream(spark, landing_dir, "order_items", max_files)
-    _drain(stream.writeStream.foreachBatch(apply), f"{root.rstrip('/')}/checkpoints/first_orders")
+    _drain(spark, stream.writeStream.foreachBatch(apply), f"{root.rstrip('/')}/checkpoints/first_orders")
     return first_orders(store.read("order_sightings"))
 
 
@@ -140,7 +142,7 @@ def run_unshipped_alerts(spark: SparkSession, orders_dir: str, shipments_dir: st
             store.append(name, batch.groupBy("order_id").agg(F.min("file_time").alias("at")), batch_id)
 
         stream = read_landing_stream(spark, landing_dir, feed, max_files)
-        _drain(stream.writeStream.foreachBatch(apply), f"{root.rstrip('/')}/checkpoints/unshipped_{feed}")
+        _drain(spark, stream.writeStream.foreachBatch(apply), f"{root.rstrip('/')}/checkpoints/unshipped_{feed}")
     return unshipped_alerts(store.read("order_items_seen"), store.read("order_shipments_seen"))
 
 
@@ -206,7 +208,7 @@ def run_hourly_units(spark: SparkSession, landing_dir: str, root: str,
             timed, spark.read.parquet(f"{times}/_batch={batch_id}"), limit_hours), batch_id)
 
     stream = read_landing_stream(spark, landing_dir, "order_items", max_files)
-    _drain(stream.writeStream.foreachBatch(apply), f"{root.rstrip('/')}/checkpoints/hourly_units")
+    _drain(spark, stream.writeStream.foreachBatch(apply), f"{root.rstrip('/')}/checkpoints/hourly_units")
     return store.read("hourly_units").groupBy("window_start", "currency").agg(
         *[F.sum(c).alias(c) for c in ("lines", "units", "dropped")])
 

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from retailflow.session import READ_SIZE, bounded_reads
 from retailflow.sources.feeds import ORDER_ITEMS, ORDER_RETURNS, ORDER_SHIPMENTS
 from retailflow.streaming import live
 from retailflow.streaming.incremental import FactChain
@@ -167,3 +168,25 @@ def test_hourly_units_drop_late_lines_alike_in_any_batches(spark):
         "file_time", F.col("file_time").cast("timestamp"))
     assert rows(live.hourly_units_replay(stored)) == want
     assert live.accepted_hours(live.hourly_units_replay(stored)).count() == 6
+
+
+def test_a_stream_spreads_many_files_over_its_tasks(spark):
+    root = tempfile.mkdtemp(prefix="spread-test-")
+    spark.range(160).repartitionById(160, F.col("id").cast("int")).write.parquet(f"{root}/landing")
+    tasks = []
+    stream = spark.readStream.schema("id long").parquet(f"{root}/landing").writeStream.foreachBatch(
+        lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+    live._drain(spark, stream, f"{root}/checkpoint")
+    # A file counts as 4 MB at least, so that a task takes four of them.
+    assert tasks == [40]
+    assert spark.conf.get(READ_SIZE, None) is None
+
+
+def test_a_limit_that_the_session_sets_is_kept(spark):
+    spark.conf.set(READ_SIZE, "32m")
+    try:
+        with bounded_reads(spark):
+            assert spark.conf.get(READ_SIZE) == "32m"
+        assert spark.conf.get(READ_SIZE) == "32m"
+    finally:
+        spark.conf.unset(READ_SIZE)
